@@ -86,10 +86,11 @@ def top_up_today(spark: SparkSession, data_dir: str, as_of: str = "2026-02-27T16
     # the UTC bounds reach the Parquet scan; the local date test keeps the result exact
     today = (stream.where((F.col("event_time") >= day_start) & (F.col("event_time") < day_end))
              .where(calendar.local_date(F.col("event_time"), tz) == F.to_date(local_now)))
-    written = today.agg(F.count_distinct("row_id").alias("written"))
-    base = spark.range(1).select(F.to_date(local_now).alias("d"), F.hour(local_now).alias("h"))
+    written = today.agg(F.count_distinct("row_id").alias("written")).collect()[0]["written"]
+    base = spark.range(1).select(F.to_date(local_now).alias("d"), F.hour(local_now).alias("h"),
+                                 F.lit(written).cast("long").alias("written"))
     base = base.withColumn("day_kind", calendar.day_kind(F.col("d")))
-    plan = base.join(profiles, "day_kind").crossJoin(written)
+    plan = base.join(profiles, "day_kind")
     target = schedule.day_count(per_day, F.col("factor"))
     plan = plan.withColumn("remaining", F.greatest(F.lit(0), target - F.col("written")).cast("double"))
     hours = schedule.top_up_hours(F.col("remaining"), F.col("weights"), F.col("h"))
