@@ -61,3 +61,28 @@ def run_dir(spark: SparkSession, job: str) -> str:
 def shared_dir(spark: SparkSession, *parts: str) -> str:
     """A stable folder under the work root, for state kept between runs."""
     return "/".join([work_root(spark), "eventml", *parts])
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (like ``--py-files``), once per session.
+
+    Operators that run Python on executors (``mapInPandas``, ``applyInPandas``)
+    call this; it is a no-op when the package is already installed there.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_eventml_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="eventml-pkg-")
+    zpath = os.path.join(out_dir, "eventml.zip")
+    with zipfile.ZipFile(zpath, "w") as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(zpath)
+    sc._eventml_shipped = True
