@@ -98,9 +98,13 @@ def shapley(models: list[dict], x: np.ndarray, n_features: int) -> tuple[np.ndar
     contribs, bases, raws = [], [], []
     for model in models:
         v = np.zeros((len(subsets), x.shape[0]))
+        used = np.zeros(m, dtype=bool)
         for tree in model["trees"]:
             v += tree["weight"] * _tree_values(tree, x, masks)
-        contribs.append((coef @ v).T)
+            used[tree["feature"][tree["left"] >= 0]] = True
+        phi = (coef @ v).T
+        phi[:, ~used] = 0.0  # a feature no tree splits on contributes exactly nothing
+        contribs.append(phi)
         bases.append(v[index[tuple([False] * m)]])
         raws.append(v[index[tuple([True] * m)]])
     return np.stack(contribs), np.stack(bases), np.stack(raws)
