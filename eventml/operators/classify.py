@@ -30,6 +30,8 @@ from eventml.functions import draws
 from eventml.functions.schema import col
 
 MISSING = -1.0e9
+# Bumped whenever the way features are built or models are fitted changes, so saved models are refitted.
+MODEL_FORMAT = 2
 
 
 @dataclass
@@ -56,7 +58,8 @@ class JobSpec:
     weight_grid: list[float] = field(default_factory=lambda: [2 ** (j / 2) for j in range(-6, 7)])
 
     def fingerprint(self, inputs: Sequence[str]) -> str:
-        payload = json.dumps({"spec": asdict(self), "inputs": [_input_identity(p) for p in inputs]}, sort_keys=True)
+        payload = json.dumps({"spec": asdict(self), "format": MODEL_FORMAT,
+                              "inputs": [_input_identity(p) for p in inputs]}, sort_keys=True)
         return hashlib.sha1(payload.encode()).hexdigest()[:16]
 
 
@@ -111,7 +114,9 @@ def prepare(df: DataFrame, spec: JobSpec, keys: Sequence[str] = ("source", "row_
         cast = {"categorical": "string", "boolean": "boolean"}.get(f.kind, "double")
         feats.append(c.cast(cast).alias(f"f{i}"))
     label = col(spec.label).cast("string") if spec.label in dict(_leaf_types(df.schema)) else F.lit(None).cast("string")
-    out = df.select(*[F.col(k) for k in keys], label.alias("y"), *feats)
+    # the table name travels as ``_source`` so it cannot clash with a ``source`` event field
+    key_cols = [F.col("_source").alias(k) if k == "source" and "_source" in df.columns else F.col(k) for k in keys]
+    out = df.select(*key_cols, label.alias("y"), *feats)
     u = draws.uniform(spec.seed, "split", F.col("row_id"))
     v = draws.uniform(spec.seed, "validation", F.col("row_id"))
     labelled = F.col("y").isNotNull()
@@ -195,13 +200,20 @@ def fit(prepared: DataFrame, spec: JobSpec) -> TrainedModel:
     encoded = encoder.transform(train).persist()
     max_bins = max(32, _max_categories(train, spec) + 1)
     targets = [classes[1]] if len(classes) == 2 else classes
+    # early stopping needs validation rows on both sides of the split
+    flags = train.agg(F.count_if(F.col("is_validation")).alias("v"), F.count_if(~F.col("is_validation")).alias("f"))
+    flags = flags.collect()[0]
+    stop_early = flags["v"] > 0 and flags["f"] > 0
     models = []
     for c in targets:
         rows = encoded.withColumn("target", (F.col("y") == c).cast("double"))
+        if not stop_early:
+            rows = rows.withColumn("is_validation", F.lit(False))
         gbt = GBTClassifier(labelCol="target", featuresCol="features", maxIter=spec.max_iter, maxDepth=spec.max_depth,
                             stepSize=spec.step_size, subsamplingRate=spec.subsampling_rate, maxBins=max_bins,
-                            seed=spec.seed, validationIndicatorCol="is_validation",
-                            validationTol=spec.validation_tol, featureSubsetStrategy="all")
+                            seed=spec.seed, validationTol=spec.validation_tol, featureSubsetStrategy="all")
+        if stop_early:
+            gbt.setValidationIndicatorCol("is_validation")
         models.append(gbt.fit(rows))
     model = TrainedModel(spec, classes, encoder, models, [1.0] * len(classes))
     if spec.objective == "maximize_minimum_recall":

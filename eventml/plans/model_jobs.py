@@ -51,7 +51,7 @@ def risk_prepared(spark: SparkSession, data_dir: str, spec: JobSpec = RISK_SPEC)
 
 
 def app_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return documents(read_table(spark, data_dir, "app_audit")).withColumn("source", F.lit("app_audit"))
+    return documents(read_table(spark, data_dir, "app_audit")).withColumn("_source", F.lit("app_audit"))
 
 
 def suspicious_prepared(spark: SparkSession, data_dir: str, spec: JobSpec = SUSPICIOUS_SPEC) -> DataFrame:
@@ -92,12 +92,12 @@ def risk_level_classifier(spark: SparkSession, data_dir: str, dest: str | None =
     """
     scored, model = risk_scored(spark, data_dir)
     ml = F.struct("prediction", "is_training", "top_classes")
-    source_rows = risk_documents(spark, data_dir)
-    out = source_rows.join(scored.select("source", "row_id", ml.alias("ml")), ["source", "row_id"])
+    source_rows = risk_documents(spark, data_dir).withColumnRenamed("_source", "stream")
+    out = source_rows.join(scored.select(F.col("source").alias("stream"), "row_id", ml.alias("ml")), ["stream", "row_id"])
     dest = dest or run_dir(spark, "risk_level_scored")
     out.write.mode("overwrite").parquet(dest)
     written = spark.read.parquet(dest)
-    return written.select("source", "row_id", F.col("ml.is_training").alias("is_training"),
+    return written.select(F.col("stream").alias("source"), "row_id", F.col("ml.is_training").alias("is_training"),
                           F.col("ml.prediction").alias("prediction"), F.col("ml.top_classes").alias("top_classes"))
 
 

@@ -20,7 +20,7 @@ def union_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     named = {t: read_table(spark, data_dir, t) for t in ("identity_audit", "db_audit")}
     u = tables.union_sources(named)
     return u.select(
-        "source", "row_id", F.col("event_time").alias("ts"), col("event.outcome").alias("outcome"),
+        F.col("_source").alias("source"), "row_id", F.col("event_time").alias("ts"), col("event.outcome").alias("outcome"),
         col("user.roles").alias("roles"), col("ping_one.audit.risk.score").alias("risk_score"),
         col("ping_one.audit.risk.level").alias("risk_level"),
         col("oracle.database_audit.action").alias("db_action"),
@@ -40,7 +40,7 @@ SELECT 'db_audit', row_id, event_time, event.outcome, "user".roles, NULL, NULL,
 def read_data_view(spark: SparkSession, data_dir: str, patterns: str = "*_audit") -> DataFrame:
     """Every event table matching the wildcard patterns as one view with a time field."""
     view = tables.read_view(spark, data_dir, patterns)
-    slim = view.select("source", "row_id", F.col("event_time").alias("ts"), col("event.outcome").alias("outcome"))
+    slim = view.select(F.col("_source").alias("source"), "row_id", F.col("event_time").alias("ts"), col("event.outcome").alias("outcome"))
     return slim.dropDuplicates(["source", "row_id"])
 
 

@@ -57,7 +57,7 @@ def attach_default_scoring(spark: SparkSession, data_dir: str, attach_at: str =
     # one query, so one checkpoint, covers every attached stream
     run_until_caught_up(scored.writeStream.format("parquet").option("path", f"{out}/data"), f"{out}/checkpoint")
     done = spark.read.parquet(f"{out}/data")
-    every = model_jobs.risk_documents(spark, data_dir).select("source", "row_id").distinct()
+    every = model_jobs.risk_documents(spark, data_dir).select(F.col("_source").alias("source"), "row_id").distinct()
     return every.join(done, ["source", "row_id"], "left").select(
         "source", "row_id", F.col("prediction").isNotNull().alias("scored"), "prediction")
 

@@ -39,10 +39,6 @@ def documents(df: DataFrame, key: str = "row_id") -> DataFrame:
     return df.dropDuplicates([key])
 
 
-def with_source(df: DataFrame, name: str) -> DataFrame:
-    return df.withColumn("source", F.lit(name))
-
-
 # ---------------------------------------------------------------- templates
 
 # Declared field types and the Spark type each is stored as.
@@ -137,8 +133,12 @@ def _all_paths(schema: T.StructType, prefix: str = ""):
             yield from _all_paths(f.dataType, prefix + f.name + ".")
 
 
-def union_sources(named: dict[str, DataFrame], source_col: str = "source") -> DataFrame:
-    """Union by field name, null for fields a source lacks; fails naming a retyped path."""
+def union_sources(named: dict[str, DataFrame], source_col: str = "_source") -> DataFrame:
+    """Union by field name, null for fields a source lacks; fails naming a retyped path.
+
+    The table name goes to ``source_col``; the default keeps clear of event fields
+    such as the ``source`` struct of the audit streams.
+    """
     conflicts = type_conflicts({n: d.schema for n, d in named.items()})
     if conflicts:
         path, by = conflicts[0]
