@@ -108,7 +108,7 @@ def field_cardinality(df: DataFrame, key: str = "row_id") -> DataFrame:
     return counts.select("path", "distinct_values", cardinality_class(F.col("distinct_values")).alias("cardinality_class"))
 
 
-def field_cardinality_approx(df: DataFrame, key: str = "row_id", rsd: float = 0.01,
+def field_cardinality_approx(df: DataFrame, key: str = "row_id", rsd: float = 0.02,
                              recount_below: int = 16) -> DataFrame:
     """HyperLogLog estimates in one pass; leaves estimated near the class bounds are recounted exactly.
 
