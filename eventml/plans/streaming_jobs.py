@@ -25,8 +25,8 @@ from eventml.streaming.io import batch_writer, read_output, read_stream, run_unt
 TZ = "America/New_York"
 
 
-def _risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    streams = {t: read_stream(spark, data_dir, t, read_table(spark, data_dir, t).schema)
+def _risk_stream(spark: SparkSession, data_dir: str, max_files: int | None = None) -> DataFrame:
+    streams = {t: read_stream(spark, data_dir, t, read_table(spark, data_dir, t).schema, max_files)
                for t in model_jobs.RISK_TABLES}
     return tables.union_sources(streams)
 
@@ -37,11 +37,12 @@ def score_stream(docs: DataFrame, model: classify.TrainedModel) -> DataFrame:
     return classify.predict(classify.probabilities(prepared, model), model)
 
 
-def stream_inference_scoring(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_inference_scoring(spark: SparkSession, data_dir: str, out: str | None = None,
+                             max_files: int | None = None) -> DataFrame:
     """Score every identity and database audit document as it arrives and append the scored rows."""
     model = model_jobs.risk_model(spark, data_dir)  # loaded once, never refit here
     out = out or run_dir(spark, "stream_inference")
-    scored = score_stream(_risk_stream(spark, data_dir), model).select(
+    scored = score_stream(_risk_stream(spark, data_dir, max_files), model).select(
         "source", "row_id", "prediction", F.col("top_classes").cast(scoring_jobs.TOP_CLASSES_TYPE).alias("top_classes"))
     run_until_caught_up(scored.writeStream.format("parquet").option("path", f"{out}/data"), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/data")
@@ -95,12 +96,14 @@ FROM identity_audit WHERE event_time IS NOT NULL GROUP BY ALL
 """
 
 
-def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
     """Score requests continuously as they arrive, recording inference errors; restartable without loss."""
     risk = model_jobs.risk_model(spark, data_dir)
     app = model_jobs.suspicious_model(spark, data_dir)
     out = out or run_dir(spark, "stream_requests")
-    stream = read_stream(spark, data_dir, "score_requests", read_table(spark, data_dir, "score_requests").schema)
+    stream = read_stream(spark, data_dir, "score_requests", read_table(spark, data_dir, "score_requests").schema,
+                         max_files)
 
     def score(batch: DataFrame) -> DataFrame:
         return scoring_jobs.score_parsed(parse_requests(batch), risk, app).select(
@@ -143,7 +146,7 @@ def _save_frozen(spark: SparkSession, model: frozen_outliers.FrozenOutlierModel,
 
 
 def stream_ingest_events(spark: SparkSession, data_dir: str, table: str = "apm_spans", tz: str = TZ,
-                         out: str | None = None) -> DataFrame:
+                         out: str | None = None, max_files: int | None = None) -> DataFrame:
     """Append arriving export rows to the stream table by local event date, each row id once.
 
     Rows without an event time go to a quarantine table with a reason.
@@ -151,7 +154,7 @@ def stream_ingest_events(spark: SparkSession, data_dir: str, table: str = "apm_s
     out = out or run_dir(spark, "stream_ingest")
     raw_schema = read_table(spark, data_dir, table).schema
     schema = tables.template_for(spark, data_dir, table, raw_schema)
-    stream = read_stream(spark, data_dir, table, schema)
+    stream = read_stream(spark, data_dir, table, schema, max_files)
 
     def accepted(batch: DataFrame) -> DataFrame:
         return batch.where(F.col("event_time").isNotNull()).withColumn(
