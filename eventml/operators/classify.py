@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import itertools
+from concurrent.futures import ThreadPoolExecutor
 import json
 import os
 from collections.abc import Sequence
@@ -204,8 +205,7 @@ def fit(prepared: DataFrame, spec: JobSpec) -> TrainedModel:
     flags = train.agg(F.count_if(F.col("is_validation")).alias("v"), F.count_if(~F.col("is_validation")).alias("f"))
     flags = flags.collect()[0]
     stop_early = flags["v"] > 0 and flags["f"] > 0
-    models = []
-    for c in targets:
+    def fit_one(c):
         rows = encoded.withColumn("target", (F.col("y") == c).cast("double"))
         if not stop_early:
             rows = rows.withColumn("is_validation", F.lit(False))
@@ -214,7 +214,11 @@ def fit(prepared: DataFrame, spec: JobSpec) -> TrainedModel:
                             seed=spec.seed, validationTol=spec.validation_tol, featureSubsetStrategy="all")
         if stop_early:
             gbt.setValidationIndicatorCol("is_validation")
-        models.append(gbt.fit(rows))
+        return gbt.fit(rows)
+
+    # the per-class models share the cached rows and are fitted side by side
+    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+        models = list(pool.map(fit_one, targets))
     model = TrainedModel(spec, classes, encoder, models, [1.0] * len(classes))
     if spec.objective == "maximize_minimum_recall":
         valid = prepared.where(F.col("is_validation"))
