@@ -108,3 +108,14 @@ def top_up_hours(remaining: Column, weights: Column, start_hour: Column) -> Colu
         (diff < 0) & (F.array_position(eligible, i) > 0) & (F.array_position(eligible, i) <= -diff), x - 1)
         .otherwise(x))
     return neg
+
+
+def remaining_day_events(plan_hours: DataFrame, day: Column, now: Column, tz: str, seed: int) -> DataFrame:
+    """Today's top-up events: times within each remaining local hour; times already past move to now + 1..30 s.
+
+    ``plan_hours`` has (hour, rows) for the local ``day``.
+    """
+    alloc = plan_hours.select(day.alias("day"), F.col("hour").cast("int"), F.col("rows").cast("long"))
+    ev = event_times(alloc, tz, seed)
+    late = F.timestamp_seconds(F.unix_seconds(now) + draws.uniform_int(seed, "catch_up", F.col("event_seq"), 1, 30))
+    return ev.withColumn("ts", F.when(F.col("ts") < now, late).otherwise(F.col("ts")))
