@@ -76,3 +76,22 @@ def backfill_spans(spark: SparkSession, data_dir: str, as_of: str = "2026-03-01"
     out = out or run_dir(spark, "backfill_spans")
     counts = backfill(spark, data_dir, ["apm_spans"], as_of, days, per_day, anomaly_pct, tz, profile, seed, out)
     return counts.select("event_date", "hour", "rows")
+
+
+def synthetic_table(spark: SparkSession, data_dir: str, spec: str = "branch_access", rows: int | None = None,
+                    like: str = "app_audit", seed: int = 42) -> DataFrame:
+    """A new source built from one field list of ``field_specs``.
+
+    Without ``rows`` the table takes the volume and time span of the ``like``
+    stream, so a new source can be tried beside an existing one at the same
+    size. The rows are drawn from hashes of the row number and the seed, so
+    the same arguments give the same table under any partitioning.
+    """
+    specs = read_table(spark, data_dir, "field_specs")
+    iso = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+    t = F.col(tables.TIME_FIELD)
+    span = read_table(spark, data_dir, like).agg(
+        F.count(F.lit(1)).alias("n"), F.date_format(F.min(t), iso).alias("lo"), F.date_format(F.max(t), iso).alias("hi"))
+    n, lo, hi = span.collect()[0]
+    time_range = {"start": lo, "end": hi} if lo is not None and hi is not None and hi > lo else {}
+    return generate.generate_table(spark, specs, spec, int(rows if rows is not None else n), seed, **time_range)

@@ -34,7 +34,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
 def documents(df: DataFrame, key: str = "row_id") -> DataFrame:
     """One row per document. Repeats carry the same key and content, so any copy will do.
 
-    This is one hash shuffle on the key; the key is a document id, so no value is hot.
+    This is one hash aggregate on the key. Copies collapse in the map-side
+    partial aggregate, so even a document copied into a third of all rows sends
+    one row per task to the shuffle.
     """
     return df.dropDuplicates([key])
 

@@ -37,3 +37,22 @@ def test_remaining_day_events(spark, sf001):
     ev = schedule.remaining_day_events(plan, F.lit(dt.date(2026, 2, 27)), now, "America/New_York", 5)
     assert ev.count() == plan.agg(F.sum("rows")).collect()[0][0]
     assert ev.where(F.col("ts") < now).count() == 0
+
+
+def test_synthetic_table_follows_the_stream(spark, sf001, odd):
+    from eventml.plans import generation_jobs
+    t = generation_jobs.synthetic_table(spark, sf001)
+    app = spark.read.parquet(f"{sf001}/app_audit.parquet")
+    lo, hi = app.agg(F.min("event_time"), F.max("event_time")).collect()[0]
+    assert t.count() == app.count() == t.select("row_id").distinct().count()
+    tlo, thi = t.agg(F.min("@timestamp"), F.max("@timestamp")).collect()[0]
+    assert lo <= tlo and thi <= hi
+    people = t.select("user.name", "user.email", "source.geo.city_name", "source.geo.region_name").collect()
+    places = {c[0]: c[1] for c in generate.US_CITIES}
+    for r in people:
+        first, last = r.name.lower().split(" ")
+        assert r.email.startswith(f"{first}.{last}")
+        assert places[r.city_name] == r.region_name
+    # the odd tables hold repeated rows; the volume counts them as the stream stores them
+    assert generation_jobs.synthetic_table(spark, odd, spec="vpn_sessions").count() == \
+        spark.read.parquet(f"{odd}/app_audit.parquet").count()
