@@ -94,6 +94,28 @@ def distinct_counts(df: DataFrame, paths: Sequence[tuple[str, T.DataType]], whol
         "path", F.coalesce("distinct_values", F.lit(0)).cast("long").alias("distinct_values"))
 
 
+def varied_leaves(df: DataFrame, paths: Sequence[tuple[str, T.DataType]]) -> DataFrame:
+    """Per leaf, whether it holds two or more distinct non-null values (as text; array elements one by one).
+
+    A leaf has fewer than two values exactly when its smallest and largest
+    value agree or it has none, so one min/max aggregate decides it: no
+    shuffle and no per-value state, whatever the leaf's cardinality.
+    """
+    lows, highs = [], []
+    for i, (p, t) in enumerate(paths):
+        if isinstance(t, T.ArrayType):
+            v = col(p).cast("array<string>")
+            lo, hi = F.array_min(v), F.array_max(v)
+        else:
+            lo = hi = col(p).cast("string")
+        lows.append(F.min(lo).alias(f"lo{i}"))
+        highs.append(F.max(hi).alias(f"hi{i}"))
+    agg = df.agg(*lows, *highs)
+    return agg.select(_stack([
+        F.struct(F.lit(p).alias("path"), F.coalesce(F.col(f"lo{i}") != F.col(f"hi{i}"), F.lit(False)).alias("varied"))
+        for i, (p, _) in enumerate(paths)]))
+
+
 def cardinality_class(n: Column) -> Column:
     return F.when(n <= 1, "constant").when(n <= 10, "low").otherwise("high")
 
