@@ -136,7 +136,7 @@ def fit(docs: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE, epochs: int =
     chosen = F.lit(False)
     for lang, n in counts.items():
         chosen = chosen | ((F.col("lang") == lang) & (draw < min(1.0, per_language / n)))
-    sample = known.where(chosen).toPandas().sort_values(["doc_id", "text"])
+    sample = known.where(chosen).toArrow().to_pandas().sort_values(["doc_id", "text"])
     labels = sample["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy()
     model = LanguageModel(languages, np.zeros((TABLE, len(languages)), np.float32), np.zeros((len(languages),) * 2))
     rng = np.random.default_rng(7)

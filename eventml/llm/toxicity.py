@@ -15,7 +15,7 @@ from eventml.llm.common import checkpointed, fold, prepare
 ORDER = 6            # characters in an n-gram
 BITS = 10            # bits that hold one character, so that an n-gram is one integer
 ALPHABET = 60        # characters among which the last resort spreads evenly
-SLOTS = 1 << 22      # places in the table of log ratios that scoring uses: its size is fixed
+SLOTS = 1 << 21      # places in the table of log ratios that scoring uses: its size is fixed
 DISCOUNT = 2.0       # taken from every count of a class, so that one or two chance sightings say nothing
 SHARED_DISCOUNT = 0.75
 WINDOW = 3           # neighbouring n-grams whose ratios are averaged before extremes are looked for
@@ -44,7 +44,7 @@ def grams(text: str | None) -> np.ndarray:
 
 
 def slots(keys: np.ndarray) -> np.ndarray:
-    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
+    return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(43)).astype(np.int64)
 
 
 def _distinct_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -156,7 +156,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
     # one row for each slot at most: of n-grams that share one the most telling stays
     slot = F.pmod(F.xxhash64("gram"), F.lit(SLOTS))
     found = log_ratios(counts).groupBy(slot.alias("slot")).agg(
-        F.max_by(F.struct("gram", "ratio"), F.abs("ratio")).alias("best")).select("best.*").toPandas()
+        F.max_by(F.struct("gram", "ratio"), F.abs("ratio")).alias("best")).select("best.*").toArrow().to_pandas()
     found = found.iloc[np.argsort(found["ratio"].abs().to_numpy(), kind="stable")]
     at = slots(found["gram"].to_numpy(np.int64))
     table[0][at], table[1][at] = found["gram"], found["ratio"]
@@ -168,7 +168,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Toxic
             yield pd.DataFrame({"evidence": batch["text"].map(held.value.evidence), "toxic": batch["toxic"]})
 
     seen = sample.where(fold(F.col("doc_id")) == 1).select("text", "toxic").mapInPandas(
-        evidence, "evidence array<double>, toxic int").toPandas()
+        evidence, "evidence array<double>, toxic int").toArrow().to_pandas()
     if seen["toxic"].nunique() == 2:
         model.weights = _logistic(np.stack(seen["evidence"]), (seen["toxic"] == 1).to_numpy(float))
     return model
