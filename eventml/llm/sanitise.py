@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
+from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventml.llm.common import GAP, checkpointed, prepare
+from eventml.llm.common import checkpointed, prepare
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 10   # words on either side of an entity whose co-occurrence is counted
@@ -16,6 +20,8 @@ SUPPORT = 3          # different texts in which a term must stand near the same
 GENERALISE_BITS = 1.0  # a term that leaves less doubt than this about the entity is generalised
 REMOVE_BITS = 0.1      # one that leaves less than this is removed
 
+SLOTS = 1 << 22          # places in the table that sorts out words before they are counted
+
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)+")
@@ -107,21 +113,33 @@ def disclosing_terms(scans: DataFrame, texts: DataFrame, support: int = SUPPORT,
     The information that a term gives about an entity is their pointwise mutual
     information over all texts. What the entity's own information content has
     beyond it is the doubt that remains: the negative logarithm of the share of
-    the term's texts that hold the entity. ``scans`` has ``key, near`` of each
-    text, ``texts`` has ``text``; repeated texts count once.
+    the term's documents that hold the entity. ``scans`` has ``key, near`` of each
+    document, ``texts`` its ``text``. ``support`` counts different texts.
     """
-    pairs = (scans.where(F.size("near") > 0).dropDuplicates(["key"])
-             .select("key", F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(n.entity.alias("entity"),
-                                                                                               n.term.alias("term")))))
-                     .alias("pair"))
-             .groupBy("pair.entity", "pair.term").agg(F.count("*").alias("together")).where(F.col("together") >= support))
-    pairs = checkpointed(pairs)
+    pairs = checkpointed(
+        scans.where(F.size("near") > 0).groupBy("key").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
+        .select("copies", F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(
+            n.entity.alias("entity"), n.term.alias("term"))))).alias("pair"))
+        .groupBy("pair.entity", "pair.term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
+        .where(F.col("texts") >= support))
     if pairs.isEmpty():
         return pairs.select("entity", "term", F.lit(0.0).alias("bits"))
-    seen = (texts.select(F.md5("text").alias("key"), F.explode(F.array_distinct(
-                F.split(F.lower("text"), r"[^\p{L}]+"))).alias("term"))
-            .join(pairs.select("term").distinct(), "term", "left_semi")
-            .distinct().groupBy("term").agg(F.count("*").alias("everywhere")))
+    # a table of fixed size tells most other words apart before they are counted; the join does the rest
+    wanted = np.zeros(SLOTS, bool)
+    wanted[pairs.select((F.crc32("term") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    held = texts.sparkSession.sparkContext.broadcast(wanted)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"]:
+                counts.update(t for t in set(TERM.findall(text.lower())) if held.value[zlib.crc32(t.encode()) % SLOTS])
+            if len(counts) > 500_000:
+                yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
+                counts.clear()
+        yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
+
+    seen = texts.select("text").mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("everywhere"))
     bits = F.log2(F.greatest("everywhere", "together") / F.col("together"))
     return pairs.join(seen, "term").select("entity", "term", bits.alias("bits")).where(F.col("bits") <= most_bits)
 
