@@ -43,7 +43,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in every text, with the terms that would give it away: counts, a digest of places, all places."""
     found = sanitise.protected_spans(documents(spark, data_dir))
-    counts = [F.size(F.filter("base", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in sanitise.KINDS]
+    kinds = F.transform("base", lambda s: s.kind)
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in sanitise.KINDS]
     return found.select("doc_id", *counts, F.sha2(sanitise.joined(F.col("base")).cast("binary"), 256).alias("base_sha256"),
                         sanitise.joined(F.concat("base", "added")).alias("spans"))
 
