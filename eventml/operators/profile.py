@@ -167,8 +167,7 @@ def exact_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[flo
             .groupBy(group, value).agg(F.count(F.lit(1)).alias("m")))
     win = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = hist.withColumn("hi", F.sum("m").over(win)).withColumn("lo", F.col("hi") - F.col("m"))
-    totals = hist.groupBy(group).agg(F.sum("m").alias("n"))
-    cum = cum.join(totals, group)
+    cum = cum.withColumn("n", F.sum("m").over(Window.partitionBy(group)))  # null is a group too
     outs = []
     for i, p in enumerate(probs):
         pos = (F.col("n") - 1) * F.lit(float(p))

@@ -121,7 +121,7 @@ def daily_volume_summary(spark: SparkSession, data_dir: str, tz: str = TZ) -> Da
     parts = None
     for t in EVENT_TABLES:
         df = read_table(spark, data_dir, t).where(F.col("event_time").isNotNull())
-        flag = col(ANOMALY_FLAGS[t]) if t in ANOMALY_FLAGS else F.lit(None).cast("boolean")
+        flag = F.coalesce(col(ANOMALY_FLAGS[t]), F.lit(False)) if t in ANOMALY_FLAGS else F.lit(None).cast("boolean")
         slim = df.select(F.lit(t).alias("stream"), "row_id", "event_time", flag.alias("flag"))
         parts = slim if parts is None else parts.unionByName(slim)
     docs = parts.dropDuplicates(["stream", "row_id"])
@@ -138,10 +138,10 @@ def daily_volume_summary(spark: SparkSession, data_dir: str, tz: str = TZ) -> Da
 
 DAILY_VOLUME_SUMMARY_SQL = f"""
 WITH u AS (
-  SELECT DISTINCT 'app_audit' AS stream, row_id, event_time, audit.is_suspicious AS flag FROM app_audit WHERE event_time IS NOT NULL
+  SELECT DISTINCT 'app_audit' AS stream, row_id, event_time, coalesce(audit.is_suspicious, false) AS flag FROM app_audit WHERE event_time IS NOT NULL
   UNION ALL SELECT DISTINCT 'identity_audit', row_id, event_time, NULL::BOOLEAN FROM identity_audit WHERE event_time IS NOT NULL
   UNION ALL SELECT DISTINCT 'db_audit', row_id, event_time, NULL::BOOLEAN FROM db_audit WHERE event_time IS NOT NULL
-  UNION ALL SELECT DISTINCT 'apm_spans', row_id, event_time, labels.is_anomalous FROM apm_spans WHERE event_time IS NOT NULL),
+  UNION ALL SELECT DISTINCT 'apm_spans', row_id, event_time, coalesce(labels.is_anomalous, false) FROM apm_spans WHERE event_time IS NOT NULL),
 d AS (SELECT stream, (event_time AT TIME ZONE 'America/New_York')::DATE AS event_date, flag FROM u)
 SELECT stream, event_date,
   CASE WHEN event_date IS NULL THEN NULL ELSE {duckdb_day_type_sql('event_date')} END AS day_type,
