@@ -176,5 +176,7 @@ def labelled(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> D
             parts = [held.value.label(texts.iloc[i:i + 200].tolist()) for i in range(0, len(texts), 200)]
             yield pd.DataFrame({"lang_pred": [x for p in parts for x in p[0]], "score": [x for p in parts for x in p[1]]})
 
+    letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))  # signs such as a degree sign are none
     return docs.withColumn("labels_", label(F.coalesce(F.col(text_col), F.lit("")))).withColumns(
-        {"lang_pred": F.col("labels_.lang_pred"), "score": F.col("labels_.score")}).drop("labels_")
+        {"lang_pred": F.when(letters, F.col("labels_.lang_pred")).otherwise(UNKNOWN),
+         "score": F.when(letters, F.col("labels_.score")).otherwise(0.0)}).drop("labels_")

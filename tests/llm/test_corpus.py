@@ -143,6 +143,8 @@ def test_languages_of_held_out_texts(spark, small, few, none):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.95
     assert language_labels.labelled(few, model).where("lang_pred = 'und'").count() == 4
     assert language_labels.labelled(few, language_labels.fit(none)).count() == 8
+    signs = spark.createDataFrame([("20 \u00b0 \u20ac \u2192 5",)], "text string")
+    assert [(r.lang_pred, r.score) for r in language_labels.labelled(signs, model).collect()] == [("und", 0.0)]
 
 
 def test_toxicity_learns_an_expression(spark, none):
