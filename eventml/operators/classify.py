@@ -32,7 +32,7 @@ from eventml.functions.schema import col
 
 MISSING = -1.0e9
 # Bumped whenever the way features are built or models are fitted changes, so saved models are refitted.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 @dataclass
@@ -76,24 +76,9 @@ def _input_identity(path: str) -> str:
 
 # ---------------------------------------------------------------- preparation
 
-def feature_columns(spec: JobSpec) -> list[Column]:
-    """Raw feature values as flat columns f0..fn (arrays contribute their first element)."""
-    out = []
-    for i, f in enumerate(spec.features):
-        c = col(f.path)
-        if f.kind == "categorical":
-            out.append(c.cast("string").alias(f"f{i}"))
-        elif f.kind == "boolean":
-            out.append(c.cast("boolean").alias(f"f{i}"))
-        else:
-            out.append(c.cast("double").alias(f"f{i}"))
-    return out
-
-
-def first_if_array(df: DataFrame, path: str) -> Column:
-    dtype = dict(_leaf_types(df.schema)).get(path)
-    c = col(path)
-    return F.element_at(c, 1) if isinstance(dtype, T.ArrayType) else c
+def value_set(values: Column) -> Column:
+    """An array as one category: its distinct values in order, so neither repeats nor order matter and none is lost."""
+    return F.array_join(F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull()))), ",")
 
 
 def _leaf_types(schema: T.StructType, prefix: str = ""):
@@ -109,7 +94,9 @@ def prepare(df: DataFrame, spec: JobSpec, keys: Sequence[str] = ("source", "row_
     feats = []
     for i, f in enumerate(spec.features):
         if f.path in dict(_leaf_types(df.schema)):
-            c = first_if_array(df, f.path)
+            c = col(f.path)
+            if isinstance(dict(_leaf_types(df.schema))[f.path], T.ArrayType):
+                c = value_set(c.cast("array<string>"))
         else:
             c = F.lit(None)
         cast = {"categorical": "string", "boolean": "boolean"}.get(f.kind, "double")

@@ -60,22 +60,26 @@ def suspicious_prepared(spark: SparkSession, data_dir: str, spec: JobSpec = SUSP
 
 # ---------------------------------------------------------------- models
 
-def trained(spark: SparkSession, spec: JobSpec, prepared: DataFrame, inputs: list[str]) -> classify.TrainedModel:
-    """Load the saved model for these inputs and parameters, fitting and saving it first if absent."""
+def trained(spark: SparkSession, spec: JobSpec, prepared: DataFrame, inputs: list[str],
+            keep: bool = True) -> classify.TrainedModel:
+    """Load the saved model for these inputs and parameters; if absent, fit it first and save it unless ``keep`` is false."""
     path = shared_dir(spark, "models", spec.name, spec.fingerprint(inputs))
     if not classify.exists(spark, path):
         model = classify.fit(prepared, spec)
         model.trained_at = dt.datetime.now(dt.timezone.utc).isoformat()
+        if not keep:
+            return model
         classify.save(model, spark, path)
     return classify.load(spark, path)
 
 
-def risk_model(spark: SparkSession, data_dir: str, spec: JobSpec = RISK_SPEC) -> classify.TrainedModel:
-    return trained(spark, spec, risk_prepared(spark, data_dir, spec), [table_path(data_dir, t) for t in RISK_TABLES])
+def risk_model(spark: SparkSession, data_dir: str, spec: JobSpec = RISK_SPEC, keep: bool = True) -> classify.TrainedModel:
+    return trained(spark, spec, risk_prepared(spark, data_dir, spec), [table_path(data_dir, t) for t in RISK_TABLES], keep)
 
 
-def suspicious_model(spark: SparkSession, data_dir: str, spec: JobSpec = SUSPICIOUS_SPEC) -> classify.TrainedModel:
-    return trained(spark, spec, suspicious_prepared(spark, data_dir, spec), [table_path(data_dir, "app_audit")])
+def suspicious_model(spark: SparkSession, data_dir: str, spec: JobSpec = SUSPICIOUS_SPEC,
+                     keep: bool = True) -> classify.TrainedModel:
+    return trained(spark, spec, suspicious_prepared(spark, data_dir, spec), [table_path(data_dir, "app_audit")], keep)
 
 
 def risk_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, classify.TrainedModel]:
@@ -85,6 +89,13 @@ def risk_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, classify
 
 # ---------------------------------------------------------------- jobs
 
+def write_report(scored: DataFrame, classes: list[str], dest: str) -> None:
+    """Confusion matrix and per-class precision and recall on test rows, beside the results in ``dest``."""
+    classify.confusion(scored, classes).write.mode("overwrite").parquet(f"{dest}_confusion")
+    classify.class_metrics(scored.sparkSession.read.parquet(f"{dest}_confusion")).write.mode("overwrite").parquet(
+        f"{dest}_metrics")
+
+
 def risk_level_classifier(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Train (or load) the three-class risk model, score every document and write the results.
 
@@ -96,6 +107,7 @@ def risk_level_classifier(spark: SparkSession, data_dir: str, dest: str | None =
     out = source_rows.join(scored.select(F.col("source").alias("stream"), "row_id", ml.alias("ml")), ["stream", "row_id"])
     dest = dest or run_dir(spark, "risk_level_scored")
     out.write.mode("overwrite").parquet(dest)
+    write_report(scored, model.classes, dest)
     written = spark.read.parquet(dest)
     return written.select(F.col("stream").alias("source"), "row_id", F.col("ml.is_training").alias("is_training"),
                           F.col("ml.prediction").alias("prediction"), F.col("ml.top_classes").alias("top_classes"))
@@ -110,6 +122,7 @@ def suspicious_activity_classifier(spark: SparkSession, data_dir: str, dest: str
     out = app_documents(spark, data_dir).join(scored.select("row_id", ml.alias("ml")), "row_id")
     dest = dest or run_dir(spark, "suspicious_scored")
     out.write.mode("overwrite").parquet(dest)
+    write_report(scored, model.classes, dest)
     written = spark.read.parquet(dest)
     return written.select("row_id", F.col("ml.is_training").alias("is_training"),
                           F.col("ml.prediction").alias("prediction"), F.col("ml.probability").alias("probability"))

@@ -8,6 +8,9 @@ with the same checkpoint continues where the last one stopped.
 
 from __future__ import annotations
 
+import base64
+import pickle
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,7 @@ from eventml.session import run_dir
 from eventml.sources import tables
 from eventml.sources.requests import parse_requests
 from eventml.sources.tables import read_table
-from eventml.streaming.io import batch_writer, read_output, read_stream, run_until_caught_up
+from eventml.streaming.io import batch_writer, exists, read_output, read_stream, run_until_caught_up
 
 TZ = "America/New_York"
 
@@ -110,7 +113,7 @@ def stream_score_requests(spark: SparkSession, data_dir: str, out: str | None =
             "request_id", "target", "prediction", "inference_error")
 
     run_until_caught_up(stream.writeStream.foreachBatch(
-        batch_writer(f"{out}/data", transform=score, dedupe_key="request_id")), f"{out}/checkpoint")
+        batch_writer(f"{out}/data", transform=score)), f"{out}/checkpoint")
     return read_output(spark, f"{out}/data").select("request_id", "target", "prediction", "inference_error")
 
 
@@ -120,16 +123,17 @@ def stream_outlier_scoring(spark: SparkSession, data_dir: str, fit_until: str =
     out = out or run_dir(spark, "stream_outliers")
     spans = read_table(spark, data_dir, "apm_spans")
     cut = F.to_timestamp(F.lit(fit_until))
-    model = frozen_outliers.fit_frozen(spans.where(col("event.ingested") < cut), SPAN_FEATURES, SPAN_Z_NAMES)
-    # the frozen model is saved before streaming starts
-    _save_frozen(spark, model, f"{out}/model")
+    # fitted and saved before streaming starts; a restart goes on with the saved model
+    if not exists(spark, f"{out}/model/_SUCCESS"):
+        _save_frozen(spark, frozen_outliers.fit_frozen(spans.where(col("event.ingested") < cut), SPAN_FEATURES, SPAN_Z_NAMES),
+                     f"{out}/model")
+    model = _load_frozen(spark, f"{out}/model")
     stream = read_stream(spark, data_dir, "apm_spans", spans.schema).where(col("event.ingested") >= cut)
 
     def score(batch: DataFrame) -> DataFrame:
-        keyed = batch.select("row_id", F.to_date("event_time").alias("event_date"), *[col(f).alias(f) for f in
-                                                                                       SPAN_FEATURES])
+        batch = batch.dropDuplicates(["row_id"])  # copies would multiply in the join
         s = frozen_outliers.score_spans(batch, model, SPAN_FEATURES)
-        return (keyed.select("row_id", "event_date").join(s, "row_id")
+        return (batch.select("row_id", F.to_date("event_time").alias("event_date")).join(s, "row_id")
                 .withColumn("severity", outliers.severity(F.col("outlier_score"))))
 
     run_until_caught_up(stream.writeStream.foreachBatch(
@@ -138,9 +142,11 @@ def stream_outlier_scoring(spark: SparkSession, data_dir: str, fit_until: str =
     return read_output(spark, f"{out}/data").select("row_id", "outlier_score", "severity")
 
 
+def _load_frozen(spark: SparkSession, path: str) -> frozen_outliers.FrozenOutlierModel:
+    return pickle.loads(base64.b64decode(spark.read.parquet(path).first()["model"]))
+
+
 def _save_frozen(spark: SparkSession, model: frozen_outliers.FrozenOutlierModel, path: str) -> None:
-    import base64
-    import pickle
     blob = base64.b64encode(pickle.dumps(model)).decode()
     spark.createDataFrame([(blob,)], "model string").coalesce(1).write.mode("overwrite").parquet(path)
 

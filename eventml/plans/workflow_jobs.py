@@ -126,10 +126,12 @@ def auto_classify_workflow(spark: SparkSession, data_dir: str, source: str = "id
             spark.createDataFrame([(json.dumps(config),)], "config string").coalesce(1).write.mode(
                 "errorifexists").json(path)
             log.append((5, "create_job", "ok", None))
-        if train:
-            spec = dataclasses.replace(model_jobs.RISK_SPEC if source in model_jobs.RISK_TABLES else
-                                       model_jobs.SUSPICIOUS_SPEC, objective=objective,
-                                       training_percent=training_percent)
+        if train and _job_exists(spark, f"{path}/results"):
+            log.append((6, "train", "ok", None))  # a job is trained once
+        elif train:
+            base = model_jobs.RISK_SPEC if source in model_jobs.RISK_TABLES else model_jobs.SUSPICIOUS_SPEC
+            spec = dataclasses.replace(base, name=job_id, label=label, objective=objective, training_percent=training_percent,
+                                       features=[f for f in base.features if f.path != label])
             prepared = classify.prepare(df.withColumn("_source", F.lit(source)), spec)
             model = model_jobs.trained(spark, spec, prepared, [table_path(data_dir, source)])
             scored = classify.predict(classify.probabilities(prepared, model), model)

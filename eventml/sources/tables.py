@@ -200,5 +200,6 @@ def _conform_field(field: T.StructField, path: str, present: dict[str, T.DataTyp
         return F.when(col(path).isNull(), F.lit(None).cast(dtype)).otherwise(
             F.array(col(path).try_cast(dtype.elementType)))
     if isinstance(src, T.ArrayType) and not isinstance(dtype, T.ArrayType):
-        return F.element_at(col(path), 1).try_cast(dtype)
+        # several values don't fit a field for one
+        return F.when(F.size(col(path)) == 1, F.get(col(path), 0)).try_cast(dtype)
     return col(path).try_cast(dtype)

@@ -13,7 +13,6 @@ check reads only the earlier batches' partitions for the dates in the batch.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,13 +27,16 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, schema: T.StructT
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     single = f"{data_dir.rstrip('/')}/{name}.parquet"
-    local = single[len("file:"):] if single.startswith("file:") else single
-    if os.path.isfile(local):
+    path = spark._jvm.org.apache.hadoop.fs.Path(single)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(path):
+        return reader.parquet(f"{data_dir.rstrip('/')}/{name}")
+    if files.getFileStatus(path).isFile():
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
-    return reader.parquet(single if os.path.isdir(local) else f"{data_dir.rstrip('/')}/{name}")
+    return reader.parquet(single)
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     p = spark._jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
 
@@ -49,10 +51,11 @@ def batch_writer(dest: str, partition_by: list[str] | None = None, dedupe_key: s
         spark = batch.sparkSession
         for out, fn in (side_outputs or {}).items():
             fn(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-        rows = transform(batch) if transform else batch
+        rows, held = transform(batch) if transform else batch, None
         if dedupe_key:
             rows = rows.dropDuplicates([dedupe_key])
-            if _exists(spark, dest):
+            rows = held = rows.persist()  # read for its partitions and then written
+            if exists(spark, dest):
                 earlier = spark.read.parquet(dest).where(F.col("batch_id") != batch_id)
                 if partition_by:
                     # only the partitions this batch touches are read back
@@ -71,6 +74,8 @@ def batch_writer(dest: str, partition_by: list[str] | None = None, dedupe_key: s
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{dest}/batch_id={batch_id}")
+        if held is not None:
+            held.unpersist()
     return write
 
 
@@ -86,7 +91,7 @@ def run_until_caught_up(query_builder, checkpoint: str, name: str | None = None)
 
 def read_output(spark: SparkSession, dest: str, schema: T.StructType | None = None) -> DataFrame:
     """Everything a sink has committed (empty with ``schema`` when nothing arrived)."""
-    if not _exists(spark, dest):
+    if not exists(spark, dest):
         if schema is None:
             raise FileNotFoundError(dest)
         return spark.createDataFrame([], schema)

@@ -105,3 +105,14 @@ def test_partial_documents_are_scored(spark, sf001):
     for r in out:
         assert r.inference_error is None and r.prediction in ("LOW", "MEDIUM", "HIGH")
         assert len(r.top_classes) == 3
+
+
+def test_every_value_of_an_array_counts(spark):
+    # made-up rows: only the second role tells the classes apart
+    rows = [(i, ["viewer", "admin" if i % 2 else "guest"], bool(i % 2)) for i in range(400)]
+    df = spark.createDataFrame(rows, "row_id long, roles array<string>, label boolean").withColumn("_source", F.lit("t"))
+    spec = classify.JobSpec("roles", "label", [classify.Feature("roles", "categorical")], max_iter=3)
+    prepared = classify.prepare(df, spec)
+    model = classify.fit(prepared, spec)
+    scored = classify.predict(classify.probabilities(prepared, model), model)
+    assert scored.where("prediction <> y").count() == 0

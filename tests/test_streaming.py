@@ -73,6 +73,10 @@ def test_attach_scores_only_new_documents(spark, split_dir, tmp_path):
 
 
 def test_stream_outlier_scores_are_bounded(spark, split_dir, tmp_path):
-    got = streaming_jobs.stream_outlier_scoring(spark, split_dir, out=str(tmp_path / "o")).persist()
+    out = tmp_path / "o"
+    got = streaming_jobs.stream_outlier_scoring(spark, split_dir, out=str(out)).persist()
+    saved = {f.name for f in (out / "model").iterdir()}
+    assert streaming_jobs.stream_outlier_scoring(spark, split_dir, out=str(out)).count() == got.count()
+    assert saved == {f.name for f in (out / "model").iterdir()}  # a restart goes on with the same model
     assert got.count() == got.select("row_id").distinct().count()
     assert got.where((F.col("outlier_score") < 0) | (F.col("outlier_score") > 1)).count() == 0
