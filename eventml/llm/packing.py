@@ -11,6 +11,8 @@ from itertools import compress
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +23,14 @@ END = 1                 # id after every document
 GROUP_ROWS = 50_000     # pieces that are packed in one task, about
 ROUNDS = 3              # exchanges between groups that miss their bound, at most
 CACHED_WORDS = 1_000_000
+CHARACTERS = 8_000_000  # texts of so many characters together are encoded at once
 WORD_END = "\x01"
 PUNCTUATION = b"!#$%&()*+,-./:;=?@[]^_`{|}~"
 
 
 def _latin(word: bytes) -> bool:
+    if word.isalpha() or word.isascii():
+        return word.isalpha()
     text = word.decode("utf-8", "surrogatepass")
     return text.isalpha() and max(text) < "\u0180" and "\u0130" not in text
 
@@ -68,34 +73,45 @@ class WordTokenizer:
     def _learn_letters(self, words: list[bytes]) -> None:
         """Encode words of Latin letters together; each ends in its only end-of-word id."""
         if words:
-            text = WORD_END.join([*(w.decode().lower() for w in words), ""])
-            ids = np.array(self.letters.encode_ordinary(text), "<u4")
-            raw, stops = ids.tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-            self.known.update(zip(words, (raw[a:b] for a, b in zip([0, *stops], stops)), strict=True))
+            text = WORD_END.encode().join([*words, b""]).decode().lower()
+            ids = self.letters.encode_to_numpy(text, disallowed_special=())
+            raw, stops = ids.astype("<u4", copy=False).tobytes(), (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+            self.known.update(zip(words, map(raw.__getitem__, map(slice, [0, *stops], stops)), strict=True))
 
     def _learn_each(self, words: list[bytes]) -> None:
         for word, ids in zip(words, self._encode([w.decode("utf-8", "surrogatepass") for w in words])):
             self.known[word] = array("I", ids).tobytes()
 
     def learn(self, words: list[bytes]) -> None:
-        """Look up new words. Punctuation after letters is encoded apart from them, so both parts are known sooner."""
+        """Encode new words. Punctuation after letters is encoded apart from them, so both parts are known sooner."""
+        known = self.known
+        parts = [(w, body, w[len(body):]) for w in words for body in [w.rstrip(PUNCTUATION)] if _latin(body)]
+        self._learn_letters(list({body for _, body, _ in parts}.difference(known)))
+        self._learn_each(list({tail for _, _, tail in parts if tail}.difference(known)))
+        known.update([(w, known[body] + known[tail]) for w, body, tail in parts if tail])
+        self._learn_each([w for w in words if w not in known])
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Little-endian unsigned 32-bit ids of each text. Each different word of all texts is looked up once."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        parts = [(w, body, w[len(body):]) for w in words for body in [w.rstrip(PUNCTUATION)] if _latin(body)]
-        self._learn_letters(list({body for _, body, _ in parts if body not in self.known}))
-        self._learn_each(list({tail for _, _, tail in parts if tail and tail not in self.known}))
-        self.known.update([(w, self.known[body] + self.known[tail]) for w, body, tail in parts if tail])
-        self._learn_each([w for w in words if w not in self.known])
-
-    def ids(self, text: str) -> bytes:
-        """Little-endian unsigned 32-bit ids of a text."""
-        data = text.encode("utf-8", "surrogatepass")
-        words = data.split() if any(s in text for s in self.special) else data.lower().split()
-        found = list(map(self.known.get, words))
+        encoded = [data if any(s in text for s in self.special) else data.lower()
+                   for text in texts for data in [text.encode("utf-8", "surrogatepass")]]
+        split = pc.ascii_split_whitespace(pa.array(encoded, pa.large_binary()).view(pa.large_string()))
+        words = split.values.view(pa.large_binary()).dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        found = list(map(self.known.get, different))
         if None in found:
-            self.learn(list({w for w, ids in zip(words, found) if ids is None}))
-            found = [self.known.get(w) or ids for w, ids in zip(words, found)]
-        return b"".join(found)
+            self.learn([w for w, ids in zip(different, found) if ids is None])
+            found = list(map(self.known.__getitem__, different))
+        # the ids of all words in a row, taken from those of the different words
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = words.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[word])])
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - ends[:-1], sizes[word]) + np.arange(ends[-1])
+        ids = np.frombuffer(b"".join(found), "<u4")[at]
+        stops = ends[split.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(stops, stops[1:])]
 
 
 @lru_cache(maxsize=2)
@@ -119,10 +135,9 @@ def pieces(docs: DataFrame, tokenizer_path: str, length: int = LENGTH, id_col: s
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tokenizer = _tokenizer(definition.value)
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at:at + 500]
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // CHARACTERS):
                 rows = []
-                for doc, ids in zip(part["doc_id"], map(tokenizer.ids, part["text"])):
+                for doc, ids in zip(part["doc_id"], tokenizer.ids(part["text"].tolist())):
                     ids += end
                     rows += [(doc, k, k * length, len(x) // 4, zlib.crc32(x)) for k, x in enumerate(
                         ids[i:i + 4 * length] for i in range(0, len(ids), 4 * length))]
