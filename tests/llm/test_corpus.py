@@ -169,6 +169,19 @@ def test_passage_with_changed_words_is_found(spark, few, none):
     assert shared_passages.shared_passages(none).count() == 0 and shared_passages.shared_passages(few).count() >= 0
 
 
+def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
+    rng = np.random.default_rng(6)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    rows, pairs = [], set()
+    for k in range(0, 200, 4):  # two documents hold half a passage each, two later ones the whole
+        left, right = word(45), word(45)
+        texts = [word(30) + left + word(30), word(30) + right + word(30), *(word(40) + left + right + word(40) for _ in "ab")]
+        rows += [(k + i, " ".join(t)) for i, t in enumerate(texts)]
+        pairs.add((k + 3, 40, 90, k + 2))
+    found = shared_passages.shared_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.start, r.length, r.of_doc_id) for r in found} == pairs
+
+
 def test_licence_of_the_nearest_directory(spark, none):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x"), (6, "a/f.py", None),
