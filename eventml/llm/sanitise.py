@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from eventml.llm.common import checkpointed, prepare
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 10   # words on either side of an entity whose co-occurrence is counted
-SUPPORT = 3          # different texts in which a term must stand near the same entity
+CAUTION = 1.0        # texts' worth of doubt that a term says more about an entity than chance, against few sightings
 GENERALISE_BITS = 1.0  # a term that leaves less doubt than this about the entity is generalised
 REMOVE_BITS = 0.1      # one that leaves less than this is removed
 
@@ -81,67 +82,108 @@ def personal_spans(text: str | None) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
+def _covered(text: str, spans) -> bytearray:
+    """For each character of a text whether a span holds it."""
+    covered = bytearray(len(text))
+    for _, start, end in spans:
+        covered[start:end] = b"\1" * (end - start)
+    return covered
+
+
 def _scan(text: str | None) -> dict:
-    spans, near = personal_spans(text), []
+    text = text or ""
+    spans, near = personal_spans(text), set()
+    covered = _covered(text, spans) if spans else b""
     for _, start, end in spans:
         before = text[max(0, start - 40 * CONTEXT_WORDS):start]
         after = text[end:end + 40 * CONTEXT_WORDS]
         terms = [(m, start - len(before)) for m in list(TERM.finditer(before))[-CONTEXT_WORDS:]]
         terms += [(m, end) for m in list(TERM.finditer(after))[:CONTEXT_WORDS]]
         entity = text[start:end].lower()
-        near += [(entity, m.group().lower(), m.start() + shift, m.end() + shift) for m, shift in terms
-                 if not any(s < m.end() + shift and m.start() + shift < e for _, s, e in spans)]
-    return {"base": spans, "near": near}
+        near.update((entity, m.group().lower()) for m, shift in terms if not any(covered[m.start() + shift:m.end() + shift]))
+    return {"base": spans, "entities": sorted({text[start:end].lower() for _, start, end in spans}), "near": sorted(near)}
 
 
 def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """Add ``base``, the spans that patterns find, and ``near``, the terms within ten words of each with their places."""
+    """Add ``base``, the spans that patterns find, their different ``entities``, and ``near``, the terms within ten words of each."""
     prepare(docs.sparkSession)
 
-    @F.pandas_udf(f"struct<base:array<{SPAN}>,near:array<struct<entity:string,term:string,start:int,end:int>>>")
+    @F.pandas_udf(f"struct<base:array<{SPAN}>,entities:array<string>,near:array<struct<entity:string,term:string>>>")
     def scanned(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([_scan(t) for t in texts], columns=["base", "near"])
+        return pd.DataFrame([_scan(t) for t in texts], columns=["base", "entities", "near"])
+
+    return docs.withColumn("found", scanned(F.col(text_col))).select("*", "found.*").drop("found")
+
 
-    return docs.withColumn("found", scanned(F.col(text_col))).withColumns(
-        {"base": F.col("found.base"), "near": F.col("found.near")}).drop("found")
+def _slots(terms: DataFrame) -> Broadcast:
+    """A table of fixed size that tells most other words from the given terms; a join does the rest."""
+    wanted = np.zeros(SLOTS, bool)
+    wanted[terms.select((F.crc32("term") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
+    return terms.sparkSession.sparkContext.broadcast(wanted)
 
 
-def disclosing_terms(scans: DataFrame, texts: DataFrame, support: int = SUPPORT,
-                     most_bits: float = GENERALISE_BITS) -> DataFrame:
+def disclosing_terms(scans: DataFrame, texts: DataFrame, most_bits: float = GENERALISE_BITS) -> DataFrame:
     """``entity, term, bits``: terms that reveal an entity, with the doubt that they leave about it.
 
     The information that a term gives about an entity is their pointwise mutual
     information over all texts. What the entity's own information content has
     beyond it is the doubt that remains: the negative logarithm of the share of
-    the term's documents that hold the entity. ``scans`` has ``key, near`` of each
-    document, ``texts`` its ``text``. ``support`` counts different texts.
+    the term's documents in which it stands near the entity. That share is drawn
+    towards the entity's share of all documents, the more the fewer different
+    texts speak for it, so a single sighting counts, but less than many. ``scans``
+    has ``key, entities, near`` of each document, ``texts`` its ``text``.
     """
-    pairs = checkpointed(
-        scans.where(F.size("near") > 0).groupBy("key").agg(F.count("*").alias("copies"), F.first("near").alias("near"))
-        .select("copies", F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(
-            n.entity.alias("entity"), n.term.alias("term"))))).alias("pair"))
-        .groupBy("pair.entity", "pair.term").agg(F.sum("copies").alias("together"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= support))
+    holders = checkpointed(scans.where(F.size("entities") > 0).groupBy("key").agg(
+        F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("near").alias("near")))
+    pairs = checkpointed(holders.select("copies", F.explode("near").alias("pair")).groupBy("pair.entity", "pair.term").agg(
+        F.sum("copies").alias("together"), F.count("*").alias("texts")))
     if pairs.isEmpty():
         return pairs.select("entity", "term", F.lit(0.0).alias("bits"))
-    # a table of fixed size tells most other words apart before they are counted; the join does the rest
-    wanted = np.zeros(SLOTS, bool)
-    wanted[pairs.select((F.crc32("term") % SLOTS).alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
-    held = texts.sparkSession.sparkContext.broadcast(wanted)
+    held = _slots(pairs)
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                counts.update(t for t in set(TERM.findall(text.lower())) if held.value[zlib.crc32(t.encode()) % SLOTS])
+                terms = {t.lower() for t in set(TERM.findall(text))}
+                counts.update(t for t in terms if held.value[zlib.crc32(t.encode()) % SLOTS])
             if len(counts) > 500_000:
                 yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
                 counts.clear()
-        yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
+        if counts:
+            yield pd.DataFrame({"term": list(counts), "n": list(counts.values())})
 
     seen = texts.select("text").mapInPandas(counted, "term string, n long").groupBy("term").agg(F.sum("n").alias("everywhere"))
-    bits = F.log2(F.greatest("everywhere", "together") / F.col("together"))
-    return pairs.join(seen, "term").select("entity", "term", bits.alias("bits")).where(F.col("bits") <= most_bits)
+    usual = holders.select("copies", F.explode("entities").alias("entity")).groupBy("entity").agg(
+        (F.sum("copies") / scans.count()).alias("usual"))
+    # copies of a text are no further evidence, so the term's documents are scaled to different texts
+    among = F.col("texts") * F.greatest("everywhere", "together") / F.col("together")
+    share = (F.col("texts") + CAUTION * F.col("usual")) / (among + CAUTION)
+    return pairs.join(seen, "term").join(usual, "entity").where(share > F.col("usual")).select(
+        "entity", "term", (-F.log2(share)).alias("bits")).where(F.col("bits") <= most_bits)
+
+
+def _occurrences(scans: DataFrame, terms: DataFrame) -> DataFrame:
+    """``key, start, end, bits``: all places of terms in texts that hold an entity which they disclose."""
+    held = _slots(terms)
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for key, text, base in zip(batch["key"], batch["text"], batch["base"]):
+                covered = _covered(text, [(s["kind"], s["start"], s["end"]) for s in base])
+                for m in TERM.finditer(text):
+                    term = m.group().lower()
+                    if held.value[zlib.crc32(term.encode()) % SLOTS] and not any(covered[m.start():m.end()]):
+                        rows.append((key, term, *m.span()))
+            if rows:
+                yield pd.DataFrame(rows, columns=["key", "term", "start", "end"])
+
+    holders = scans.where(F.size("base") > 0)
+    # a term discloses only entities that stand near it in about half of its texts or more, so few rows meet here in vain
+    return (holders.select("key", "text", "base").mapInPandas(places, "key string, term string, start int, end int")
+            .join(terms, "term").join(holders.select("key", F.explode("entities").alias("entity")).distinct(), ["key", "entity"])
+            .groupBy("key", "start", "end").agg(F.min("bits").alias("bits")))
 
 
 def joined(spans: Column) -> Column:
@@ -157,17 +199,16 @@ def protected_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Everything in each document that names a person or gives one away.
 
     Returns ``doc_id, key, base, added``: ``base`` spans have the kinds email, ip,
-    card and phone; ``added`` ones are terms beside them, of kind ``general`` or
-    ``remove`` by how surely they disclose the entity. ``key`` identifies the
-    text. A null text counts as empty, and repeated rows each get their row.
+    card and phone; ``added`` ones are terms that go with them, of kind ``general`` or
+    ``remove`` by how surely they disclose the entity, wherever they stand in a
+    text that holds it. ``key`` identifies the text. A null text counts as empty, and repeated rows each get their row.
     Documents without personal data never get added spans.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    scans = checkpointed(scan(texts.withColumn("key", F.md5("text"))).drop("text"))
-    terms = disclosing_terms(scans, texts)
-    added = (scans.where(F.size("near") > 0).dropDuplicates(["key"])
-             .select("key", F.explode("near").alias("n")).select("key", "n.*").join(terms, ["entity", "term"])
-             .groupBy("key", "start", "end").agg(F.min("bits").alias("bits"))
+    scans = scan(texts.withColumn("key", F.md5("text")))
+    scans = checkpointed(scans.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
+    terms = checkpointed(disclosing_terms(scans, texts))
+    added = (_occurrences(scans, terms)
              .groupBy("key").agg(F.collect_list(F.struct(
                  F.when(F.col("bits") <= REMOVE_BITS, "remove").otherwise("general").alias("kind"), "start", "end"))
                  .alias("added")))

@@ -79,6 +79,18 @@ def test_terms_that_give_an_entity_away_go(spark, none):
     assert sanitise.sanitised(none).count() == 0
 
 
+def test_terms_seen_once_with_an_entity_go_everywhere_in_its_text(spark):
+    # made up: the name "zorba" stands beside the only mention of an address, and again far from it
+    far = " ".join(["house"] * 60)
+    texts = [f"zorba z@example.com {far} Zorba {far}", *["house and garden"] * 20]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    clean = {r.doc_id: r.text for r in sanitise.sanitised(docs).collect()}
+    assert clean[0] == f"[name] [email] {far} [name] {far}" and clean[1] == "house and garden"
+    # where every text holds the address, no word says more about it than chance
+    assert sanitise.sanitised(docs.where("doc_id = 0")).first().text == texts[0].replace("z@example.com", "[email]")
+
+
 def test_mix_reaches_targets(spark, small, few, none):
     rows = mixing.mix(documents(spark, small)).toPandas()
     assert len(rows) == documents(spark, small).count() and rows["copies"].between(0, 3).all()
