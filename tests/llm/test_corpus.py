@@ -6,6 +6,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -181,6 +182,17 @@ def test_passage_with_changed_words_is_found(spark, few, none):
     assert shared_passages.shared_passages(none).count() == 0 and shared_passages.shared_passages(few).count() >= 0
 
 
+def test_passages_with_other_words_between_them_are_found():
+    rng = np.random.default_rng(8)
+    word = lambda n: rng.integers(-2**15, 2**15, n).astype(np.int16)
+    left, right, stray = word(50), word(50), word(8)
+    a, b = (np.concatenate([word(20), left, word(40), right, word(30), stray, word(20)]) for _ in "ab")
+    matches = [np.array(x) for x in ((30, 60, 115, 190),)]
+    pair = pd.DataFrame({"doc": [2], "other": [1], "at": matches, "there": matches, "words": [a], "other_words": [b]})
+    found = next(shared_passages._passages(iter([pair])))
+    assert sorted(zip(found["start"], found["length"], found["likeness"])) == [(20, 50, 1.0), (110, 50, 1.0)]
+
+
 def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
     rng = np.random.default_rng(6)
     word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
