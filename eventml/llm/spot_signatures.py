@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 ANCHORS = ("a", "and", "in", "is", "of", "that", "the", "to", "das", "der", "die", "ein", "ist", "und", "zu",
            "de", "des", "est", "et", "la", "le", "les", "un", "une", "el", "en", "los", "que", "una", "y")
 CHAIN = 4        # content words in a chain; with its anchor it spans five words
+STRETCH = 16     # in longer stretches of content words chains also start at words chosen by their hash
+CHOSEN = 4       # one in so many different words is chosen
 MARK = "\x01"
 SLICES = 256     # ranges of ids in which neighbours are looked for side by side, at most
 
@@ -17,12 +19,18 @@ def signatures(text: Column) -> Column:
     """The set of a text's signatures, sorted: hashes of the chains of content words after common words.
 
     The start of a text counts as a common word, so that every text with a
-    content word has a signature. Letter case and punctuation don't matter.
+    content word has a signature. Where common words are far apart, as in other
+    languages and in lists, chains also start at words that their hashes choose,
+    so that signatures cover the whole text. Letter case and punctuation don't matter.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.concat(F.lit(MARK), F.ltrim(F.regexp_replace(plain, f"(?<= )(?:{'|'.join(ANCHORS)}) ", MARK)))
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=([^ {MARK}]+(?: [^ ]+){{0,{CHAIN - 1}}}))"), F.lit(1))
-    return F.sort_array(F.array_distinct(F.transform(chains, lambda c: F.hash(F.translate(c, MARK, "")))))
+    long = F.filter(F.split(marked, MARK), lambda s: F.length(s) - F.length(F.translate(s, " ", "")) > STRETCH)
+    more = F.flatten(F.transform(F.transform(long, lambda s: F.split(F.rtrim(s), " ")), lambda words: F.filter(F.transform(
+        words, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(CHOSEN)) == 0, F.array_join(F.slice(words, i + 1, CHAIN), " "))),
+        lambda c: c.isNotNull())))
+    return F.sort_array(F.array_distinct(F.transform(F.concat(chains, more), lambda c: F.hash(F.translate(c, MARK, "")))))
 
 
 def as_text(signature_set: Column) -> Column:

@@ -149,6 +149,14 @@ def test_edited_texts_and_likeness(spark, odd, few):
     assert spot_signatures.edited_copies(few).count() == 8
 
 
+def test_fingerprints_cover_texts_without_common_words(spark):
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join(words), " ".join(words[:100] + [f"v{i}" for i in range(100)]), " ".join(words[:190])]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    a, b, c = (set(r.s) for r in rows.select("doc_id", spot_signatures.signatures(F.col("text")).alias("s")).orderBy("doc_id").collect())
+    assert len(a) > 25 and 0.1 < len(a & b) / len(a | b) < 0.7 and len(a & c) / len(a | c) > 0.8
+
+
 def test_languages_of_held_out_texts(spark, small, few, none):
     docs = documents(spark, small)
     model = language_labels.fit(docs)
