@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventml.llm import (language_labels, licences, mixing, packing, quality_rules, sanitise, shared_passages,
-                         simhash_codes, spot_signatures, toxicity)
+from eventml.llm import (language_labels, licences, middle_filling, mixing, packing, positional_index, quality_rules,
+                         ranked_search, sanitise, shared_passages, simhash_codes, spot_signatures, toxicity)
 from eventml.llm.common import documents, is_training_row
 
 
@@ -73,3 +73,25 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles differ in three bits or less."""
     found = simhash_codes.near_duplicates(documents(spark, data_dir), shingle_words=3, max_bits=3)
     return found.select("doc_id", F.lpad(F.lower(F.hex("print")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def middle_filling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text as training text for filling in the middle: its form, where it is cut, digests of both texts."""
+    filled = middle_filling.rearranged(documents(spark, data_dir)).select("doc_id", "filling.*")
+    back = middle_filling.restored(F.col("output"), F.col("form"))
+    return filled.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                         F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+                         F.sha2(back.cast("binary"), 256).alias("restored_sha256"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return ranked_search.search(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat ten words in a row of a benchmark item, and of which items."""
+    found = positional_index.contaminated(documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"), F.size("near_item_ids").cast("long").alias("n_near_items"))
