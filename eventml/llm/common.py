@@ -48,3 +48,8 @@ def is_training_row(doc_id: Column) -> Column:
 def fold(doc_id: Column) -> Column:
     """One of five fixed folds by id; a null id counts as the empty string."""
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit(""))) % 5
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """A column name that ``df`` doesn't have yet."""
+    return name if name not in df.columns else free_name(df, name + "_")

@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventml.llm.common import prepare
+from eventml.llm.common import free_name, prepare
 
 #: A residual is kept in one byte; fits stay a little inside that range, as slopes are rounded.
 MAX_ERROR = 120
@@ -99,9 +99,7 @@ def rearranged(docs: DataFrame, seed: int = 42, share: int = 50, suffix_first_sh
     Other columns stay as they are, but for one named ``filling``.
     """
     prepare(docs.sparkSession)
-    text, taken = F.coalesce(F.col("text"), F.lit("")), set(docs.columns)
-    index, draw = (next(n for n in (f"_{name}{i}" for i in range(len(taken) + 1)) if n not in taken)
-                   for name in ("index", "draw"))
+    text, index, draw = F.coalesce(F.col("text"), F.lit("")), free_name(docs, "_index"), free_name(docs, "_draw")
     digest = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))).cast("binary"), 256)
     draws = [F.conv(F.substring(digest, 8 * i + 1, 8), 16, 10).cast("long") for i in range(4)]
     df = docs.withColumns({index: boundary_index(F.col("text")), draw: F.array(*draws)})
