@@ -14,22 +14,21 @@ from pyspark.sql import functions as F
 
 from eventml.llm.common import free_name, stored
 
-#: ASCII letters (in lower case), digits and all characters beyond ASCII make words.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: ASCII letters (in lower case), digits and all characters beyond ASCII make words; the rest lies between them.
+BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Word lists of test texts are broadcast up to this many words; beyond it Spark joins by shuffle.
 BROADCAST_WORDS = 1_000_000
 #: A document is known by hashes of its id and its text, so that null and repeated ids do no harm.
 DOC = ["doc", "copy"]
-#: Stands after the last word of every document in the index; its position is the number of words.
-END = ""
 
 
 def words(text: Column) -> Column:
     """The words of a text, only A to Z lower-cased; null has none."""
     text = F.coalesce(text, F.lit(""))
     ascii_only = F.length(text) == F.octet_length(text)
-    return F.regexp_extract_all(F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER)), F.lit(WORD), 0)
+    lowered = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, UPPER, LOWER))
+    return F.array_remove(F.split(lowered, BETWEEN_WORDS), "")
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -49,11 +48,9 @@ def phrases(items: DataFrame) -> DataFrame:
 
 
 def postings(docs: DataFrame, searched: DataFrame) -> DataFrame:
-    """The index: every place in ``docs`` of every word that the ``searched`` phrases hold, and of each document's end."""
-    end = docs.sparkSession.createDataFrame([(END,)], "term string")
-    vocabulary = stored(searched.select(F.explode("terms").alias("term")).distinct().union(end), "index_words")
-    sequence = F.concat(words(F.col("text")), F.array(F.lit(END)))
-    places = _keyed(docs.select("doc_id", "text")).select(*DOC, F.posexplode(sequence).alias("pos", "term"))
+    """The index: every place in ``docs`` of every word that the ``searched`` phrases hold, as a stored table."""
+    vocabulary = stored(searched.select(F.explode("terms").alias("term")).distinct(), "index_words")
+    places = _keyed(docs.select("doc_id", "text")).select(*DOC, F.posexplode(words(F.col("text"))).alias("pos", "term"))
     return stored(places.join(_small(vocabulary), "term", "left_semi"), "index_postings")
 
 
@@ -144,13 +141,11 @@ def contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFra
         pairs = matches.select("phrase", *DOC).distinct().join(names, "phrase")
         return pairs.groupBy(*DOC).agg(F.array_sort(F.collect_set("item_id")).alias(name))
 
-    lengths = index.where(F.col("term") == END).select(*DOC, F.col("pos").cast("long").alias("n_words")).distinct()
-    found = (lengths.join(hit, DOC, "left").join(listed(found, "item_ids"), DOC, "left")
-             .join(listed(near_matches(searched, index), "near_item_ids"), DOC, "left"))
+    found = hit.join(listed(found, "item_ids"), DOC).join(listed(near_matches(searched, index), "near_item_ids"), DOC, "full")
     key, result, nothing = free_name(docs, "_doc"), free_name(docs, "_found"), F.array().cast("array<string>")
-    found = found.select(F.struct(*DOC).alias(key), F.struct(
-        "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"), F.coalesce("item_ids", nothing).alias("item_ids"),
-        F.coalesce("near_item_ids", nothing).alias("near_item_ids")).alias(result))
-    keyed = docs.withColumn(key, F.struct(F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("copy")))
-    names = ("n_words", "n_hit", "item_ids", "near_item_ids")
-    return keyed.join(found, key, "left").withColumns({n: F.col(f"{result}.{n}") for n in names}).drop(key, result)
+    found = found.select(F.struct(*DOC).alias(key), F.struct("n_hit", "item_ids", "near_item_ids").alias(result))
+    keyed = docs.withColumns({key: F.struct(F.xxhash64("doc_id").alias("doc"), F.xxhash64("text").alias("copy")),
+                              "n_words": F.size(words(F.col("text"))).cast("long")})
+    return keyed.join(found, key, "left").withColumns({
+        "n_hit": F.coalesce(f"{result}.n_hit", F.lit(0)).cast("long"),
+        **{n: F.coalesce(f"{result}.{n}", nothing) for n in ("item_ids", "near_item_ids")}}).drop(key, result)
