@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventml.functions.schema import col, leaves, matches_any
-from eventml.sources import tables
+from eventml.session import run_dir
+from eventml.sources import tables, upgrade
 from eventml.sources.tables import EVENT_TABLES, documents, read_table
 
 
@@ -128,17 +129,6 @@ FROM field_mappings GROUP BY template, path
 """
 
 
-def evolved_schema(spark: SparkSession, data_dir: str, table: str) -> T.StructType:
-    """One schema that reads every version of a stream; refuses a retyped path."""
-    evo = evolve_stream_schema(spark, data_dir).where(F.col("template") == table)
-    bad = evo.where(F.col("status") == "conflict").select("path", "field_type", "new_type").collect()
-    if bad:
-        r = bad[0]
-        raise tables.FieldTypeConflict(
-            f"field {r['path']} of {table} is declared {r['field_type']} and later {r['new_type']}")
-    return tables.template_for(spark, data_dir, table, read_table(spark, data_dir, table).schema)
-
-
 def template_conformance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields stored but not declared, declared but not stored, or stored with another type."""
     latest = tables.latest_template(read_table(spark, data_dir, "field_mappings"))
@@ -172,3 +162,20 @@ def conform_to_template(spark: SparkSession, data_dir: str, table: str = "app_au
     raw = read_table(spark, data_dir, table)
     schema = tables.template_for(spark, data_dir, table, raw.schema)
     return tables.conform(raw, schema)
+
+
+def upgrade_stored_streams(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Bring every event table to its latest template in ``store`` and say what happened to each field.
+
+    A table with a field that can't change its type without loss is left alone. ``non_null`` counts the rows of the
+    upgraded table that have a value there. Running it again on the same ``store`` changes nothing.
+    """
+    latest = tables.latest_template(read_table(spark, data_dir, "field_mappings")).collect()  # one row per declared path
+    store = store or run_dir(spark, "upgraded_streams")
+    rows = []
+    for t in EVENT_TABLES:
+        current = upgrade.current_version(spark, f"{store}/{t}")
+        source = spark.read.parquet(current) if current else read_table(spark, data_dir, t)
+        declared = {r["path"]: tables.TEMPLATE_TYPES[r["field_type"]] for r in latest if r["template"] == t}
+        rows += [(t, *r) for r in upgrade.upgrade_table(source, declared, f"{store}/{t}")]
+    return spark.createDataFrame(rows, "table_name string, path string, change string, non_null long")

@@ -63,6 +63,12 @@ def shared_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([work_root(spark), "eventml", *parts])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, in whatever store the path names."""
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (like ``--py-files``), once per session.
 

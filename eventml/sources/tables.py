@@ -89,14 +89,26 @@ def array_paths(schema: T.StructType) -> list[str]:
     return [p for p, t in leaves(schema, skip=()) if isinstance(t, T.ArrayType)]
 
 
+def keeps_values(stored: str, declared: str) -> bool:
+    """Whether every value of the stored Spark type has its place in the declared one: equal types, or int to bigint."""
+    return stored == declared or (stored, declared) == ("int", "bigint")
+
+
 def template_for(spark: SparkSession, data_dir: str, table: str, stored: T.StructType | None = None) -> T.StructType:
     """The latest declared schema of a stream, with ``row_id`` first.
 
-    Array-ness comes from the stored export when given (the declaration cannot say).
+    Array-ness comes from the stored export when given (the declaration cannot say). A path that a later version
+    retypes can't be read under the latest template and fails by name, unless it only widens from integer to long.
     """
-    mappings = read_table(spark, data_dir, "field_mappings")
-    rows = [(r["path"], r["field_type"]) for r in
-            latest_template(mappings, table).orderBy("path").collect()]
+    mappings = read_table(spark, data_dir, "field_mappings").where(F.col("template") == table)
+    versions = mappings.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("version", "field_type"))).alias("versions"))
+    rows = []
+    for r in versions.orderBy("path").collect():  # one row per declared path
+        types = [v["field_type"] for v in r["versions"]]
+        for before in types:
+            if not keeps_values(TEMPLATE_TYPES[before], TEMPLATE_TYPES[types[-1]]):
+                raise FieldTypeConflict(f"field {r['path']} of {table} is declared {before} and later {types[-1]}")
+        rows.append((r["path"], types[-1]))
     arrays = array_paths(stored) if stored is not None else []
     declared = template_schema(_ordered_like(rows, stored), arrays)
     return T.StructType([T.StructField("row_id", T.LongType(), True)] + declared.fields)
