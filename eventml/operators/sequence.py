@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,3 +70,24 @@ def followed_by(first: DataFrame, second: DataFrame, within_seconds: int) -> Dat
     lag = F.unix_micros("b_ts") - F.unix_micros("a_ts")
     pairs = pairs.where((lag >= 0) & (lag <= F.lit(w * 1_000_000)))
     return pairs.select("a_id", "b_id", "key", (lag / F.lit(1e6)).alias("gap_seconds"))
+
+
+def gap_sessions(events: DataFrame, gap_seconds: float, totals: dict[str, tuple[Callable[[Column], Column], Column]]) -> DataFrame:
+    """Sessions of each ``key``: an event more than the gap after the previous one starts a new session.
+
+    Time is cut into slices as long as the gap. Events of one slice are never further apart than that, so each slice is
+    summed up first, map side, however many events a busy key has there; sessions then join slices whose edges lie
+    within the gap. ``totals`` names aggregates that can be taken of a slice and again, by the same function, of slices:
+    (function, column) pairs such as ``(F.sum, F.col("failed"))``. Needs columns ``key`` and ``ts``, both never null.
+    """
+    gap = max(round(gap_seconds * 1_000_000), 0)
+    piece = F.floor(F.unix_micros("ts") / F.lit(max(gap, 1)))
+    slices = events.groupBy("key", piece.alias("slice")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), *[f(c).alias(n) for n, (f, c) in totals.items()])
+    order = Window.partitionBy("key").orderBy("slice")
+    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(order))
+    numbered = slices.withColumn("new", F.coalesce((pause > gap).cast("int"), F.lit(1))).withColumn(
+        "session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("key", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        *[f(F.col(n)).alias(n) for n, (f, _) in totals.items()]).drop("session")

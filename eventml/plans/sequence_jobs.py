@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventml.functions.schema import col
-from eventml.operators.sequence import followed_by, global_sequence, inter_arrival
+from eventml.operators.sequence import followed_by, gap_sessions, global_sequence, inter_arrival
 from eventml.session import work_root
 from eventml.sources.tables import documents, read_table
 
@@ -77,3 +77,51 @@ FROM identity_audit i JOIN db_audit d ON i."user".id = d.client."user".id
 WHERE d.oracle.database_audit.privilege IN ('SYSDBA', 'DBA', 'CREATE ANY PROCEDURE')
   AND d.event_time >= i.event_time AND d.event_time <= i.event_time + INTERVAL 10 MINUTE
 """
+
+
+def privileged_access_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 60) -> DataFrame:
+    """Each person's application, identity and database events as sessions, with what happened in them.
+
+    ``escalated`` marks sessions where an identity event is followed (or met) by privileged database work.
+    """
+    parts = None
+    for table, person in (("app_audit", "user.id"), ("identity_audit", "user.id"), ("db_audit", "client.user.id")):
+        df = read_table(spark, data_dir, table)
+        privileged = (col("oracle.database_audit.privilege").isin(PRIVILEGED) if table == "db_audit" else F.lit(False))
+        slim = documents(df.select(
+            "row_id", col(person).alias("key"), F.col("event_time").alias("ts"), F.lit(table).alias("stream"),
+            F.coalesce(F.lower(F.trim(col("event.outcome"))) == "failure", F.lit(False)).alias("failed"),
+            F.coalesce(privileged, F.lit(False)).alias("privileged"))).where("key is not null and ts is not null")
+        parts = slim if parts is None else parts.unionByName(slim)
+
+    def events(condition: Column) -> tuple:
+        return F.sum, condition.cast("long")
+
+    stream = F.col("stream")
+    found = gap_sessions(parts, gap_minutes * 60, {
+        "app_events": events(stream == "app_audit"), "identity_events": events(stream == "identity_audit"),
+        "db_events": events(stream == "db_audit"), "failures": events(F.col("failed")),
+        "privileged_events": events(F.col("privileged")),
+        "first_identity": (F.min, F.when(stream == "identity_audit", F.col("ts"))),
+        "last_privileged": (F.max, F.when(F.col("privileged"), F.col("ts")))})
+    escalated = F.coalesce(F.col("last_privileged") >= F.col("first_identity"), F.lit(False))
+    return found.select(F.col("key").alias("user_id"), "session_start", "session_end", "app_events", "identity_events",
+                        "db_events", "failures", "privileged_events", escalated.alias("escalated"))
+
+
+PRIVILEGED_ACCESS_SESSIONS_SQL = """
+WITH e AS (
+  SELECT DISTINCT row_id, "user".id AS k, event_time AS ts, 'a' AS s, event.outcome AS o, NULL AS p FROM app_audit
+  UNION ALL SELECT DISTINCT row_id, "user".id, event_time, 'i', event.outcome, NULL FROM identity_audit
+  UNION ALL SELECT DISTINCT row_id, client."user".id, event_time, 'd', event.outcome, oracle.database_audit.privilege
+            FROM db_audit),
+g AS (SELECT *, coalesce(lower(trim(o)) = 'failure', false) AS f,
+        coalesce(p IN ('SYSDBA', 'DBA', 'CREATE ANY PROCEDURE'), false) AS v,
+        coalesce(ts - lag(ts) OVER (PARTITION BY k ORDER BY ts) > INTERVAL 60 MINUTE, true) AS fresh
+      FROM e WHERE k IS NOT NULL AND ts IS NOT NULL),
+n AS (SELECT *, sum(fresh::INT) OVER (PARTITION BY k ORDER BY ts ROWS UNBOUNDED PRECEDING) AS session FROM g)
+SELECT k AS user_id, min(ts) AS session_start, max(ts) AS session_end, count_if(s = 'a') AS app_events,
+  count_if(s = 'i') AS identity_events, count_if(s = 'd') AS db_events, count_if(f) AS failures,
+  count_if(v) AS privileged_events, coalesce(max(ts) FILTER (v) >= min(ts) FILTER (s = 'i'), false) AS escalated
+FROM n GROUP BY k, session
+"""
