@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventml.functions.schema import col, is_numeric, is_string_like, leaves
+from eventml.session import work_root
 from eventml.sources.tables import documents
 
 
@@ -156,27 +157,45 @@ def field_cardinality_approx(df: DataFrame, key: str = "row_id", rsd: float = 0.
     return base.select("path", n.alias("distinct_values"), cardinality_class(n).alias("cardinality_class"))
 
 
+def running_totals(df: DataFrame, group: str, value: str, counts: Sequence[str]) -> DataFrame:
+    """Adds ``<count>_to`` and ``<count>_all``: each count summed up to and with this value, and over the whole group.
+
+    Rows must differ in (group, value). They are dealt out by ranges of it, so a group that holds most of them spreads
+    over many tasks; each range starts from what the ranges before it hold, one row per range and group.
+    """
+    work_root(df.sparkSession)
+    # ranges have to stay as they are while their totals are taken
+    ranged = df.orderBy(group, value).withColumn("_range", F.spark_partition_id()).checkpoint()
+    sums = ranged.groupBy("_range", group).agg(*[F.sum(c).alias(f"_{c}") for c in counts])
+    earlier = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(group)
+    sums = sums.select(F.col("_range").alias("_r"), F.col(group).alias("_g"), *[
+        c for n in counts for c in (F.coalesce(F.sum(f"_{n}").over(earlier), F.lit(0)).alias(f"{n}_before"),
+                                    F.sum(f"_{n}").over(whole).alias(f"{n}_all"))])
+    within = Window.partitionBy("_range", group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = ranged.withColumns({f"{c}_to": F.sum(c).over(within) for c in counts})
+    out = out.join(sums, (F.col("_range") == F.col("_r")) & F.col(group).eqNullSafe(F.col("_g")))
+    out = out.withColumns({f"{c}_to": F.col(f"{c}_to") + F.col(f"{c}_before") for c in counts})
+    return out.drop("_range", "_r", "_g", *[f"{c}_before" for c in counts])
+
+
 def exact_percentiles(df: DataFrame, group: str, value: str, probs: Sequence[float]) -> DataFrame:
     """Linearly interpolated percentiles per group, exact.
 
-    Rows are first folded into (group, value, count); only the distinct values
-    of a group are then ordered, so a group holding most rows does not have to
-    fit in one task's memory as individual rows.
+    Rows are first folded into (group, value, count); the distinct values are then ranked over ranges of values, so
+    neither the rows nor the values of a dominant group have to fit in one task.
     """
-    hist = (df.where(F.col(value).isNotNull())
-            .groupBy(group, value).agg(F.count(F.lit(1)).alias("m")))
-    win = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = hist.withColumn("hi", F.sum("m").over(win)).withColumn("lo", F.col("hi") - F.col("m"))
-    cum = cum.withColumn("n", F.sum("m").over(Window.partitionBy(group)))  # null is a group too
+    hist = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("m"))
+    cum = running_totals(hist, group, value, ["m"])
+    lo, hi, n = F.col("m_to") - F.col("m"), F.col("m_to"), F.col("m_all")
     outs = []
     for i, p in enumerate(probs):
-        pos = (F.col("n") - 1) * F.lit(float(p))
+        pos = (n - 1) * F.lit(float(p))
         lo_idx, hi_idx = F.floor(pos), F.ceil(pos)
-        frac = pos - lo_idx
         # value at 0-based rank r is the row whose [lo, hi) covers r
-        at_lo = F.when((F.col("lo") <= lo_idx) & (lo_idx < F.col("hi")), F.col(value))
-        at_hi = F.when((F.col("lo") <= hi_idx) & (hi_idx < F.col("hi")), F.col(value))
-        outs.append((F.min(at_lo).alias(f"lo{i}"), F.min(at_hi).alias(f"hi{i}"), F.first(frac).alias(f"fr{i}")))
+        at_lo = F.when((lo <= lo_idx) & (lo_idx < hi), F.col(value))
+        at_hi = F.when((lo <= hi_idx) & (hi_idx < hi), F.col(value))
+        outs.append((F.min(at_lo).alias(f"lo{i}"), F.min(at_hi).alias(f"hi{i}"), F.first(pos - lo_idx).alias(f"fr{i}")))
     agg = cum.groupBy(group).agg(*[c for trio in outs for c in trio])
     return agg.select(group, *[
         (F.col(f"lo{i}") + (F.col(f"hi{i}") - F.col(f"lo{i}")) * F.col(f"fr{i}")).cast("double").alias(f"q{i}")
