@@ -12,11 +12,9 @@ optional per-row explanations.
 from __future__ import annotations
 
 import hashlib
-import itertools
-from concurrent.futures import ThreadPoolExecutor
 import json
-import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -29,16 +27,22 @@ from pyspark.sql import types as T
 
 from eventml.functions import draws
 from eventml.functions.schema import col
+from eventml.session import path_exists
 
 MISSING = -1.0e9
 # Bumped whenever the way features are built or models are fitted changes, so saved models are refitted.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
+# A label with more values than this is an id or a measurement, not a class.
+MAX_CLASSES = 30
+# Stands for every value of a field that is not among the ones it names.
+OTHER = "<other>"
 
 
 @dataclass
 class Feature:
     path: str
-    kind: str  # "numeric", "boolean" or "categorical"
+    kind: str  # "numeric", "boolean", "categorical", or "contains": whether an array holds one of ``values``
+    values: list[str] | None = None  # the categories told apart (all where None); the others count as one
 
 
 @dataclass
@@ -65,13 +69,16 @@ class JobSpec:
 
 
 def _input_identity(path: str) -> str:
-    """A path plus its size and modification time when it is a local file."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    try:
-        st = os.stat(local)
-        return f"{os.path.abspath(local)}:{st.st_size}:{int(st.st_mtime)}"
-    except OSError:
+    """A path with its files' count, total size and latest change, from whatever store holds it."""
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        return path
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(p):
         return path
+    summary = fs.getContentSummary(p)
+    return f"{path}:{summary.getFileCount()}:{summary.getLength()}:{fs.getFileStatus(p).getModificationTime()}"
 
 
 # ---------------------------------------------------------------- preparation
@@ -89,35 +96,49 @@ def _leaf_types(schema: T.StructType, prefix: str = ""):
             yield prefix + f.name, f.dataType
 
 
-def prepare(df: DataFrame, spec: JobSpec, keys: Sequence[str] = ("source", "row_id")) -> DataFrame:
-    """(keys, label y, split flags, raw features f0..fn), one row per document."""
-    feats = []
-    for i, f in enumerate(spec.features):
-        if f.path in dict(_leaf_types(df.schema)):
-            c = col(f.path)
-            if isinstance(dict(_leaf_types(df.schema))[f.path], T.ArrayType):
-                c = value_set(c.cast("array<string>"))
-        else:
-            c = F.lit(None)
-        cast = {"categorical": "string", "boolean": "boolean"}.get(f.kind, "double")
-        feats.append(c.cast(cast).alias(f"f{i}"))
-    label = col(spec.label).cast("string") if spec.label in dict(_leaf_types(df.schema)) else F.lit(None).cast("string")
+def training_side(label: Column, spec: JobSpec) -> Column:
+    """Whether a document may be learned from: it has a label and the draw of its ``row_id`` falls below the share."""
+    drawn = draws.uniform(spec.seed, "split", F.col("row_id")) < F.lit(spec.training_percent / 100.0)
+    return label.isNotNull() & drawn
+
+
+def _raw_feature(f: Feature, types: dict[str, T.DataType]) -> Column:
+    """A feature as stored; fields that the documents lack are null."""
+    cast = {"categorical": "string", "boolean": "boolean", "contains": "boolean"}.get(f.kind, "double")
+    if f.path not in types or f.kind == "contains" and not f.values:
+        return F.lit(None).cast(cast)
+    c = col(f.path)
+    if f.kind == "contains":
+        return F.arrays_overlap(c.cast("array<string>"), F.array(*[F.lit(v) for v in f.values]))
+    if isinstance(types[f.path], T.ArrayType):
+        c = value_set(c.cast("array<string>"))
+    if f.values is not None:
+        c = F.when(c.cast("string").isin(f.values), c.cast("string")).when(c.isNotNull(), F.lit(OTHER))
+    return c.cast(cast)
+
+
+def prepare(df: DataFrame, spec: JobSpec, keys: Sequence[str] = ("source", "row_id"), carry: bool = False) -> DataFrame:
+    """(keys, label y, split flags, raw features f0..fn), one row per document.
+
+    With ``carry`` the whole document travels along as ``doc``, so that results can be written beside it.
+    """
+    types = dict(_leaf_types(df.schema))
+    feats = [_raw_feature(f, types).alias(f"f{i}") for i, f in enumerate(spec.features)]
+    label = col(spec.label).cast("string") if spec.label in types else F.lit(None).cast("string")
     # the table name travels as ``_source`` so it cannot clash with a ``source`` event field
     key_cols = [F.col("_source").alias(k) if k == "source" and "_source" in df.columns else F.col(k) for k in keys]
-    out = df.select(*key_cols, label.alias("y"), *feats)
-    u = draws.uniform(spec.seed, "split", F.col("row_id"))
+    whole = [F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("doc")] if carry else []
+    out = df.select(*key_cols, label.alias("y"), *feats, *whole)
     v = draws.uniform(spec.seed, "validation", F.col("row_id"))
-    labelled = F.col("y").isNotNull()
-    train_side = labelled & (u < F.lit(spec.training_percent / 100.0))
-    return out.withColumn("is_training", train_side).withColumn(
-        "is_validation", train_side & (v < F.lit(spec.validation_percent / 100.0)))
+    return out.withColumn("is_training", training_side(F.col("y"), spec)).withColumn(
+        "is_validation", F.col("is_training") & (v < F.lit(spec.validation_percent / 100.0)))
 
 
 def _numeric_inputs(spec: JobSpec) -> list[Column]:
     out = []
     for i, f in enumerate(spec.features):
         c = F.col(f"f{i}")
-        if f.kind == "boolean":
+        if f.kind in ("boolean", "contains"):
             out.append(F.when(c.isNull(), F.lit(MISSING)).when(c, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"n{i}"))
         elif f.kind == "numeric":
             out.append(F.coalesce(c, F.lit(MISSING)).alias(f"n{i}"))
@@ -125,17 +146,12 @@ def _numeric_inputs(spec: JobSpec) -> list[Column]:
 
 
 def encoder_pipeline(spec: JobSpec) -> Pipeline:
-    stages = []
-    inputs = []
-    for i, f in enumerate(spec.features):
-        if f.kind == "categorical":
-            stages.append(StringIndexer(inputCol=f"f{i}", outputCol=f"x{i}", handleInvalid="keep",
-                                        stringOrderType="alphabetAsc"))
-            inputs.append(f"x{i}")
-        else:
-            inputs.append(f"n{i}")
-    stages.append(VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep"))
-    return Pipeline(stages=stages)
+    texts = [i for i, f in enumerate(spec.features) if f.kind == "categorical"]
+    inputs = [f"x{i}" if i in texts else f"n{i}" for i in range(len(spec.features))]
+    indexer = StringIndexer(inputCols=[f"f{i}" for i in texts], outputCols=[f"x{i}" for i in texts],
+                            handleInvalid="keep", stringOrderType="alphabetAsc")
+    return Pipeline(stages=([indexer] if texts else []) + [
+        VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep")])
 
 
 def with_numeric(df: DataFrame, spec: JobSpec) -> DataFrame:
@@ -170,28 +186,25 @@ class TrainedModel:
         return out
 
 
-def _max_categories(df: DataFrame, spec: JobSpec) -> int:
-    cats = [F.count_distinct(F.col(f"f{i}")) for i, f in enumerate(spec.features) if f.kind == "categorical"]
-    if not cats:
-        return 2
-    row = df.agg(F.greatest(*cats, F.lit(0)) if len(cats) > 1 else cats[0]).collect()[0]
-    return int(row[0]) + 1
+def _max_categories(encoder: PipelineModel) -> int:
+    return max((len(labels) + 1 for stage in encoder.stages[:-1] for labels in stage.labelsArray), default=2)
 
 
 def fit(prepared: DataFrame, spec: JobSpec) -> TrainedModel:
     """Fit encoders and boosted trees on training rows; pick class weights on validation rows."""
     train = with_numeric(prepared.where(F.col("is_training")), spec).persist()
-    classes = sorted(r["y"] for r in train.select("y").distinct().collect())
-    if len(classes) < 2:
-        raise ValueError(f"label {spec.label} has fewer than two classes in the training rows")
+    classes = sorted(r["y"] for r in train.select("y").distinct().limit(MAX_CLASSES + 1).collect())
+    if not 2 <= len(classes) <= MAX_CLASSES:
+        raise ValueError(f"label {spec.label} needs 2 to {MAX_CLASSES} classes in the training rows")
     encoder = encoder_pipeline(spec).fit(train)
     encoded = encoder.transform(train).persist()
-    max_bins = max(32, _max_categories(train, spec) + 1)
+    max_bins = max(32, _max_categories(encoder) + 1)
     targets = [classes[1]] if len(classes) == 2 else classes
     # early stopping needs validation rows on both sides of the split
     flags = train.agg(F.count_if(F.col("is_validation")).alias("v"), F.count_if(~F.col("is_validation")).alias("f"))
     flags = flags.collect()[0]
     stop_early = flags["v"] > 0 and flags["f"] > 0
+
     def fit_one(c):
         rows = encoded.withColumn("target", (F.col("y") == c).cast("double"))
         if not stop_early:
@@ -204,20 +217,25 @@ def fit(prepared: DataFrame, spec: JobSpec) -> TrainedModel:
         return gbt.fit(rows)
 
     # the per-class models share the cached rows and are fitted side by side
-    with ThreadPoolExecutor(max_workers=len(targets)) as pool:
+    with ThreadPoolExecutor(max_workers=min(8, len(targets))) as pool:
         models = list(pool.map(fit_one, targets))
     model = TrainedModel(spec, classes, encoder, models, [1.0] * len(classes))
     if spec.objective == "maximize_minimum_recall":
         valid = prepared.where(F.col("is_validation"))
-        model.weights = choose_weights(probabilities(valid, model), classes, spec.weight_grid)[0]
+        model.weights = choose_weights(probabilities(valid, model), classes, spec.weight_grid)
     encoded.unpersist()
     train.unpersist()
     return model
 
 
-def probabilities(prepared: DataFrame, model: TrainedModel) -> DataFrame:
-    """Adds ``margins`` (raw ensemble score per model) and ``probs`` (per class, summing to 1)."""
+def probabilities(prepared: DataFrame, model: TrainedModel, keep_inputs: bool = False) -> DataFrame:
+    """Adds ``margins`` (raw ensemble score per model) and ``probs`` (per class, summing to 1).
+
+    With ``keep_inputs`` the numbers that the trees saw stay as the array ``fx``, for explanations.
+    """
     df = model.encoder.transform(with_numeric(prepared, model.spec))
+    if keep_inputs:
+        df = df.withColumn("fx", vector_to_array("features"))
     margins = []
     for i, m in enumerate(model.models):
         m = m.copy()
@@ -246,36 +264,69 @@ def weighted_argmax(probs: Column, weights: Sequence[float] | Column, n: int) ->
                                              F.struct((w[i] * probs[i]).alias("v"), i.alias("i"))).otherwise(acc))["i"]
 
 
-def choose_weights(scored: DataFrame, classes: list[str], grid: Sequence[float]) -> tuple[list[float], DataFrame]:
+def _line_counts(scored: DataFrame, weights: list[float], grid: list[float]) -> list:
+    """How rows are decided when one class's weight moves along the grid and the others stay.
+
+    Per class c and true class t: how many of the grid's largest weights make c win, and whether the best of the
+    other classes is t. One aggregate; each row counts once per class.
+    """
+    n = len(weights)
+    votes = F.transform(F.col("probs"), lambda p, i: p * F.array(*[F.lit(w) for w in weights])[i])
+    scored = scored.select("t", "probs", votes.alias("votes")).select("t", "probs", "votes", F.explode(
+        F.sequence(F.lit(0), F.lit(n - 1))).alias("c"))
+    others = F.transform("votes", lambda v, i: F.when(i != F.col("c"), v).otherwise(F.lit(-1.0)))
+    best = F.array_max(others)
+    rival = F.array_position(others, best).cast("int") - 1
+    own = F.col("probs")[F.col("c")]
+    wins = F.filter(F.array(*[F.lit(g) for g in grid]),
+                    lambda g: (g * own > best) | ((g * own == best) & (F.col("c") < rival)))
+    return scored.groupBy("c", "t", F.size(wins).alias("wins"), (rival == F.col("t")).alias("else_right")).agg(
+        F.count(F.lit(1)).alias("n")).collect()  # bounded: classes x classes x grid rows
+
+
+def choose_weights(scored: DataFrame, classes: list[str], grid: Sequence[float]) -> list[float]:
     """Class weights that maximise the worst per-class recall on the given rows (ties: higher accuracy).
 
-    Every weight set of the grid is judged in one aggregate: each row carries
-    its prediction under every set, and the partial aggregate folds them before
-    any shuffle. The first class keeps weight 1; (1, ..., 1) is always a candidate.
+    Starting from equal weights, each step looks at every class and every grid weight for it, all in one aggregate,
+    and takes the change that helps the worst-off classes most, until none helps. A step's work grows with the number
+    of classes, not with the number of weight sets.
     """
-    n = len(classes)
-    combos = [tuple([1.0] + list(c)) for c in itertools.product(grid, repeat=n - 1)]
-    if tuple([1.0] * n) not in combos:
-        combos.insert(0, tuple([1.0] * n))
-    arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in combos])
-    label_idx = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("y")) - 1
-    preds = F.transform(arr, lambda w: weighted_argmax(F.col("probs"), w, n))
-    long = scored.select(label_idx.alias("t"), F.posexplode(preds).alias("combo", "p"))
-    stats = long.groupBy("combo", "t").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("p") == F.col("t")).alias("ok"))
-    rows = stats.collect()  # bounded: combos x classes rows
-    table: dict[int, dict[int, tuple[int, int]]] = {}
-    for r in rows:
-        table.setdefault(r["combo"], {})[r["t"]] = (r["n"], r["ok"])
-    best, best_key = 0, None
-    for ci in range(len(combos)):
-        per = table.get(ci, {})
-        recalls = [per[t][1] / per[t][0] for t in range(n) if t in per and per[t][0] > 0]
-        total = sum(v[0] for v in per.values())
-        acc = sum(v[1] for v in per.values()) / total if total else 0.0
-        key = (min(recalls) if recalls else 0.0, acc, -ci)
-        if best_key is None or key > best_key:
-            best, best_key = ci, key
-    return list(combos[best]), stats
+    n, grid = len(classes), sorted(float(g) for g in grid)
+    label = F.array_position(F.array(*[F.lit(c) for c in classes]), F.col("y")).cast("int") - 1
+    rows = scored.select(label.alias("t"), "probs").where("t >= 0").persist()
+    weights, kept = [1.0] * n, ((-1.0, -1.0), [1.0] * n)
+    current: tuple = ()
+    for _ in range(4 * n):
+        right = {(c, g): [0] * n for c in range(n) for g in range(len(grid))}
+        totals, now = [0] * n, [0] * n
+        for r in _line_counts(rows, weights, grid):
+            if r["c"] == 0:
+                totals[r["t"]] += r["n"]
+            for g in range(len(grid)):
+                won = g >= len(grid) - r["wins"]
+                if won if r["c"] == r["t"] else not won and r["else_right"]:
+                    right[r["c"], g][r["t"]] += r["n"]
+        present = [t for t in range(n) if totals[t]]
+        if not present:
+            break
+
+        def recalls(counts: list[int]) -> list[float]:
+            return sorted(counts[t] / totals[t] for t in present)
+
+        # equal weights are the first candidate even where the grid lacks 1
+        if not current:
+            pred = weighted_argmax(F.col("probs"), weights, n)
+            for r in rows.where(pred == F.col("t")).groupBy("t").count().collect():
+                now[r["t"]] = r["count"]
+            current = (recalls(now), sum(now))
+            kept = ((current[0][0], current[1]), list(weights))
+        (c, g), counts = max(right.items(), key=lambda x: (recalls(x[1]), sum(x[1]), -abs(x[0][1] - len(grid) // 2)))
+        if (recalls(counts), sum(counts)) <= current:
+            break
+        weights[c], current = grid[g], (recalls(counts), sum(counts))
+        kept = max(kept, ((current[0][0], current[1]), list(weights)), key=lambda k: k[0])
+    rows.unpersist()
+    return kept[1]
 
 
 def predict(df: DataFrame, model: TrainedModel, weights: Sequence[float] | None = None) -> DataFrame:
@@ -309,6 +360,22 @@ def confusion(scored: DataFrame, classes: list[str]) -> DataFrame:
         "actual", "predicted", F.coalesce("docs", F.lit(0)).cast("long").alias("docs"))
 
 
+def write_results(scored: DataFrame, model: TrainedModel, ml: Column, dest: str, label: str | None = None) -> DataFrame:
+    """Write each document (carried as ``doc``) with an ``ml`` struct, and reports built from what was written.
+
+    ``ml`` needs ``prediction`` and ``is_training``. The confusion matrix goes to ``<dest>_confusion``, precision and
+    recall per class to ``<dest>_metrics``; both count test documents only. Returns the written documents.
+    """
+    spark = scored.sparkSession
+    scored.select("doc.*", ml.alias("ml")).write.mode("overwrite").parquet(dest)
+    written = spark.read.parquet(dest)
+    judged = written.select(col(label or model.spec.label).cast("string").alias("y"), F.col("ml.is_training"),
+                            F.col("ml.prediction").cast("string").alias("prediction"))
+    confusion(judged, model.classes).write.mode("overwrite").parquet(f"{dest}_confusion")
+    class_metrics(spark.read.parquet(f"{dest}_confusion")).write.mode("overwrite").parquet(f"{dest}_metrics")
+    return written
+
+
 def class_metrics(matrix: DataFrame) -> DataFrame:
     """Precision and recall per class and overall accuracy, from a confusion matrix."""
     per_actual = matrix.groupBy(F.col("actual").alias("class_name")).agg(
@@ -351,6 +418,4 @@ def load(spark: SparkSession, path: str) -> TrainedModel:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/meta/_SUCCESS")
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+    return path_exists(spark, f"{path}/meta/_SUCCESS")

@@ -1,34 +1,34 @@
 """Per-row feature contributions for boosted-tree models (exact Shapley values).
 
-For each tree, v(S) is the expected output when only the features in S are
-known: at a split on a known feature the row's branch is followed, otherwise
-both branches are averaged by their training cover. Shapley values follow from
-v over all feature subsets; with the handful of features these jobs use that
-is exact and cheap. Contributions plus v(empty set) add up to the raw score.
-
-Rows are first folded into distinct "split signatures": two rows that fall on
-the same side of every threshold and category set of every tree get identical
-contributions. The number of signatures is bounded by the model, not the data,
-so the Python work does not grow with the table; results are joined back.
+For a set S of known features, a tree's expected output follows the row's branch at splits on known features and
+averages both branches by their training cover at the others. A leaf adds to that expectation only through the splits
+on its own path, so its share of every Shapley value follows from the few features there: the work grows with the
+leaves and the square of the depth, not with the number of feature subsets. Contributions plus the expectation with
+nothing known add up to the raw score. Several model columns of one field (one per value of an array, say) count as one
+feature.
+
+Rows on the same side of every split get equal contributions, so each batch computes those once. Nothing is joined: the
+contributions are a column of the scored rows.
 """
 
 from __future__ import annotations
 
-import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventml.operators.classify import TrainedModel, with_numeric
+from eventml.operators.classify import JobSpec, TrainedModel
 from eventml.session import ship_package
 
+EXPLANATION = "contributions array<double>, baseline double, raw double"
 
-def load_trees(spark: SparkSession, model_path: str) -> dict:
-    """Node arrays of every tree of a saved GBT model, and the tree weights."""
+
+def load_trees(spark: SparkSession, model_path: str) -> list[dict]:
+    """Node arrays of every tree of a saved GBT model, with its weight. Bounded by the model, not the data."""
     data = spark.read.parquet(f"{model_path}/data").select(
         "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
         "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
@@ -45,123 +45,95 @@ def load_trees(spark: SparkSession, model_path: str) -> dict:
             "feature": g["featureIndex"].to_numpy(int), "ncat": g["numCategories"].to_numpy(int),
             "split": [list(x) for x in g["leftCategoriesOrThreshold"]],
         })
-    return {"trees": trees}
+    return trees
 
 
-def _goes_left(tree: dict, node: int, x: np.ndarray) -> np.ndarray:
+def goes_left(tree: dict, node: int, x: np.ndarray) -> np.ndarray:
     f = tree["feature"][node]
     if tree["ncat"][node] > 0:
         return np.isin(x[:, f], np.array(tree["split"][node], dtype=float))
     return x[:, f] <= tree["split"][node][0]
 
 
-def _tree_values(tree: dict, x: np.ndarray, masks: np.ndarray) -> np.ndarray:
-    """v(S) for every subset mask (rows of ``masks``) and row of x: shape (subsets, rows)."""
-    n_sub, n = masks.shape[0], x.shape[0]
-    out = np.zeros((n_sub, n))
-    stack = [(0, np.ones((n_sub, n)))]
+def _decisions(trees: list[dict], x: np.ndarray) -> list[np.ndarray]:
+    """Per tree, whether each row goes left at each node."""
+    out = []
+    for tree in trees:
+        go = np.zeros((len(tree["left"]), len(x)), bool)
+        for node in np.flatnonzero(tree["left"] >= 0):
+            go[node] = goes_left(tree, node, x)
+        out.append(go)
+    return out
+
+
+def _leaf_paths(tree: dict, groups: np.ndarray) -> Iterator[tuple[float, dict[int, tuple[float, list]]]]:
+    """Each leaf's value, and per feature on its way there the share of training rows that its splits let through
+    and the turns (node, left or right) that a row must take."""
+    stack = [(0, {})]
     while stack:
-        node, w = stack.pop()
+        node, path = stack.pop()
         if tree["left"][node] < 0:
-            out += w * tree["value"][node]
+            yield tree["weight"] * tree["value"][node], path
             continue
-        f = tree["feature"][node]
-        l, r = tree["left"][node], tree["right"][node]
         cover = tree["cover"][node]
-        pl = tree["cover"][l] / cover if cover > 0 else 0.5
-        go = _goes_left(tree, node, x)[None, :]
-        known = masks[:, f][:, None]
-        wl = w * np.where(known, go, pl)
-        wr = w * np.where(known, ~go, 1.0 - pl)
-        stack.append((l, wl))
-        stack.append((r, wr))
-    return out
-
-
-def shapley(models: list[dict], x: np.ndarray, n_features: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Per model: contributions (rows, features), baseline (rows) and raw score (rows)."""
-    subsets = list(itertools.product([False, True], repeat=n_features))
-    masks = np.array(subsets, dtype=bool)
-    index = {s: i for i, s in enumerate(subsets)}
-    m = n_features
-    coef = np.zeros((m, len(subsets)))
-    for s_i, s in enumerate(subsets):
-        size = sum(s)
-        for f in range(m):
-            if s[f]:
-                continue
-            with_f = list(s)
-            with_f[f] = True
-            w = math.factorial(size) * math.factorial(m - size - 1) / math.factorial(m)
-            coef[f, index[tuple(with_f)]] += w
-            coef[f, s_i] -= w
-    contribs, bases, raws = [], [], []
-    for model in models:
-        v = np.zeros((len(subsets), x.shape[0]))
-        used = np.zeros(m, dtype=bool)
-        for tree in model["trees"]:
-            v += tree["weight"] * _tree_values(tree, x, masks)
-            used[tree["feature"][tree["left"] >= 0]] = True
-        phi = (coef @ v).T
-        phi[:, ~used] = 0.0  # a feature no tree splits on contributes exactly nothing
-        contribs.append(phi)
-        bases.append(v[index[tuple([False] * m)]])
-        raws.append(v[index[tuple([True] * m)]])
-    return np.stack(contribs), np.stack(bases), np.stack(raws)
-
-
-def _signature_columns(models: list[dict], model: TrainedModel) -> list:
-    """Per feature, a column that is equal for rows on the same side of every split of that feature."""
-    n = len(model.spec.features)
-    thresholds = {i: set() for i in range(n)}
-    categorical = set()
-    for m in models:
-        for t in m["trees"]:
-            for node in range(len(t["feature"])):
-                if t["left"][node] < 0:
-                    continue
-                if t["ncat"][node] > 0:
-                    categorical.add(int(t["feature"][node]))
-                else:
-                    thresholds[int(t["feature"][node])].add(float(t["split"][node][0]))
-    cols = []
-    for i in range(n):
-        x = F.col("fx")[i]
-        if i in categorical or not thresholds[i]:
-            cols.append(x if i in categorical else F.lit(0.0))
-        else:
-            cuts = F.array(*[F.lit(c) for c in sorted(thresholds[i])])
-            # number of cut points strictly below x: rows with equal counts take the same branch everywhere
-            cols.append(F.size(F.filter(cuts, lambda c: c < x)).cast("double"))
-    return cols
-
-
-def contributions(prepared: DataFrame, model: TrainedModel, model_paths: list[str],
-                  keys: tuple[str, ...] = ("source", "row_id")) -> DataFrame:
-    """Rows of (keys, class_index, feature_index, importance, baseline, raw) for every class model."""
-    spark = prepared.sparkSession
+        for child, left in ((tree["left"][node], True), (tree["right"][node], False)):
+            share = tree["cover"][child] / cover if cover > 0 else 0.5
+            feature = int(groups[tree["feature"][node]])
+            before, turns = path.get(feature, (1.0, []))
+            stack.append((child, path | {feature: (before * share, [*turns, (node, left)])}))
+
+
+def shapley(trees: list[dict], x: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, float, np.ndarray]:
+    """Contributions (rows, features), the baseline and the raw score (rows); ``groups`` gives each column's feature."""
+    go = _decisions(trees, x)
+    phi, baseline, raw = np.zeros((int(groups.max()) + 1, len(x))), 0.0, np.zeros(len(x))
+    for tree, turns in zip(trees, go):
+        for value, path in _leaf_paths(tree, groups):
+            features, d = list(path), len(path)
+            share = [path[f][0] for f in features]
+            met = [np.logical_and.reduce([turns[n] == left for n, left in path[f][1]]).astype(float) for f in features]
+            baseline += value * math.prod(share)
+            raw += value * np.prod(met, axis=0) if d else value
+            for j, f in enumerate(features):
+                # coefficient k: weight of all sets of k other features on this path that lead to the leaf
+                sets = np.zeros((d, len(x)))
+                sets[0] = 1.0
+                for i in range(d):
+                    if i != j:
+                        sets[1:] = sets[1:] * share[i] + sets[:-1] * met[i]
+                        sets[0] *= share[i]
+                weight = [math.factorial(k) * math.factorial(d - 1 - k) / math.factorial(d) for k in range(d)]
+                phi[f] += value * (weight @ sets) * (met[j] - share[j])
+    return phi.T, baseline, raw
+
+
+def feature_names(spec: JobSpec) -> list[str]:
+    """The explained features, in the order of their contributions: each field once."""
+    return list(dict.fromkeys(f.path for f in spec.features))
+
+
+def explained(scored: DataFrame, model: TrainedModel, of_class: Column | None = None) -> DataFrame:
+    """Adds ``explanation``: contributions of ``feature_names`` to the raw score of one class, the baseline and that
+    raw score. The class is the predicted one unless given. ``scored`` needs ``fx``; the model must have been saved."""
+    spark = scored.sparkSession
     ship_package(spark)
-    models = [load_trees(spark, p) for p in model_paths]
-    n = len(model.spec.features)
-    df = model.encoder.transform(with_numeric(prepared, model.spec)).select(
-        *keys, vector_to_array("features").alias("fx"))
-    sig_cols = _signature_columns(models, model)
-    df = df.withColumn("sig", F.array(*sig_cols))
-    reps = df.groupBy("sig").agg(F.first("fx").alias("fx"))
-
-    def run(batches):
-        for b in batches:
-            if not len(b):
-                continue
-            x = np.stack(b["fx"].to_numpy()).astype(float)
-            phi, base, raw = shapley(models, x, n)
-            rows = []
-            for c in range(phi.shape[0]):
-                rows.append(pd.DataFrame({
-                    "sig": list(b["sig"]) , "class_index": c,
-                    "importance": [list(r) for r in phi[c]], "baseline": base[c], "raw": raw[c]}))
-            yield pd.concat(rows, ignore_index=True)
-
-    per_sig = reps.mapInPandas(run, "sig array<double>, class_index int, importance array<double>, baseline double, "
-                                    "raw double")
-    return df.select(*keys, "sig").join(per_sig, "sig").drop("sig")
+    models = [load_trees(spark, f"{model.path}/model_{i}") for i in range(len(model.models))]
+    names = feature_names(model.spec)
+    groups = np.array([names.index(f.path) for f in model.spec.features])
+    binary = model.binary
+
+    def explain(inputs: pd.Series, classes: pd.Series) -> pd.DataFrame:
+        contributions, baseline, raw = np.zeros((len(inputs), len(names))), np.zeros(len(inputs)), np.zeros(len(inputs))
+        for c in classes.unique():
+            rows = np.flatnonzero(classes == c)
+            trees, sign = (models[0], 1 if c == 1 else -1) if binary else (models[c], 1)
+            x = np.stack(inputs.iloc[rows].to_numpy()).astype(float)
+            sides = np.packbits(np.concatenate(_decisions(trees, x)), axis=0).T
+            _, first, back = np.unique(sides, axis=0, return_index=True, return_inverse=True)
+            phi, base, score = shapley(trees, x[first], groups)
+            contributions[rows], baseline[rows], raw[rows] = sign * phi[back], sign * base, sign * score[back]
+        return pd.DataFrame({"contributions": list(contributions), "baseline": baseline, "raw": raw})
+
+    of_class = F.col("prediction") if of_class is None else of_class
+    index = F.array_position(F.array(*[F.lit(c) for c in model.classes]), of_class).cast("int") - 1
+    return scored.withColumn("explanation", F.pandas_udf(explain, EXPLANATION)("fx", index))

@@ -7,10 +7,13 @@ counts of (feature, bin, label), so the work is one scan plus a small table.
 
 from __future__ import annotations
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventml.operators.classify import JobSpec
+from eventml.operators.classify import Feature, JobSpec
 
 
 def relevance(prepared: DataFrame, spec: JobSpec, bins: int = 10, min_information: float = 1e-3) -> DataFrame:
@@ -55,3 +58,27 @@ def relevance(prepared: DataFrame, spec: JobSpec, bins: int = 10, min_informatio
     weak = F.col("mutual_information") < min_information
     return out.select("feature", "bins", "variance", "mutual_information", (~constant & ~weak).alias("keep"),
                       F.when(constant, "no_variance").when(weak, "no_link_to_label").alias("reason"))
+
+
+def linked_features(prepared: DataFrame, spec: JobSpec) -> list[Feature]:
+    """The features whose link to the label is more than chance, judged on training rows alone.
+
+    A feature without any link still shows some mutual information; twice that times the rows then follows a
+    chi-square distribution. Kept is what exceeds its mean by four standard deviations. Fields that several features
+    stand for (one per array element) are kept or dropped whole. At least the most informative field stays.
+    """
+    classes = prepared.where("is_training").agg(F.count_distinct("y").alias("k"), F.count(F.lit(1)).alias("n")).first()
+    named = replace(spec, features=[replace(f, path=str(i)) for i, f in enumerate(spec.features)])
+    found = {int(r["feature"]): r for r in relevance(prepared, named).collect()}  # one row per feature
+
+    def excess(i: int) -> float:
+        free = (found[i]["bins"] - 1) * (classes["k"] - 1)
+        if free <= 0:
+            return -math.inf
+        return (2 * classes["n"] * found[i]["mutual_information"] - free) / math.sqrt(2 * free)
+
+    by_field: dict[str, float] = {}
+    for i, f in enumerate(spec.features):
+        by_field[f.path] = max(by_field.get(f.path, -math.inf), excess(i))
+    best = max(by_field, key=lambda p: by_field[p])
+    return [f for f in spec.features if by_field[f.path] > 4 or f.path == best]

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventml.operators import classify, explain
+from eventml.operators import calibration, classify, explain
 from eventml.operators.classify import Feature, JobSpec
 from eventml.session import run_dir, shared_dir
 from eventml.sources.tables import documents, read_table, table_path, union_sources
@@ -89,43 +89,27 @@ def risk_scored(spark: SparkSession, data_dir: str) -> tuple[DataFrame, classify
 
 # ---------------------------------------------------------------- jobs
 
-def write_report(scored: DataFrame, classes: list[str], dest: str) -> None:
-    """Confusion matrix and per-class precision and recall on test rows, beside the results in ``dest``."""
-    classify.confusion(scored, classes).write.mode("overwrite").parquet(f"{dest}_confusion")
-    classify.class_metrics(scored.sparkSession.read.parquet(f"{dest}_confusion")).write.mode("overwrite").parquet(
-        f"{dest}_metrics")
-
-
 def risk_level_classifier(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Train (or load) the three-class risk model, score every document and write the results.
 
     Database documents carry no label: they are scored, never trained on.
     """
-    scored, model = risk_scored(spark, data_dir)
-    ml = F.struct("prediction", "is_training", "top_classes")
-    source_rows = risk_documents(spark, data_dir).withColumnRenamed("_source", "stream")
-    out = source_rows.join(scored.select(F.col("source").alias("stream"), "row_id", ml.alias("ml")), ["stream", "row_id"])
-    dest = dest or run_dir(spark, "risk_level_scored")
-    out.write.mode("overwrite").parquet(dest)
-    write_report(scored, model.classes, dest)
-    written = spark.read.parquet(dest)
-    return written.select(F.col("stream").alias("source"), "row_id", F.col("ml.is_training").alias("is_training"),
-                          F.col("ml.prediction").alias("prediction"), F.col("ml.top_classes").alias("top_classes"))
+    model = risk_model(spark, data_dir)
+    prepared = classify.prepare(risk_documents(spark, data_dir), RISK_SPEC, carry=True)
+    scored = classify.predict(classify.probabilities(prepared, model), model)
+    written = classify.write_results(scored, model, F.struct("prediction", "is_training", "top_classes"),
+                                     dest or run_dir(spark, "risk_level_scored"))
+    return written.select(F.col("_source").alias("source"), "row_id", "ml.is_training", "ml.prediction", "ml.top_classes")
 
 
 def suspicious_activity_classifier(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Train (or load) the suspicious-event model, score every application audit document and write the results."""
     model = suspicious_model(spark, data_dir)
-    scored = classify.predict(classify.probabilities(suspicious_prepared(spark, data_dir), model), model)
-    ml = F.struct((F.col("prediction") == "true").alias("prediction"),
-                  F.col("probs")[1].alias("probability"), "is_training")
-    out = app_documents(spark, data_dir).join(scored.select("row_id", ml.alias("ml")), "row_id")
-    dest = dest or run_dir(spark, "suspicious_scored")
-    out.write.mode("overwrite").parquet(dest)
-    write_report(scored, model.classes, dest)
-    written = spark.read.parquet(dest)
-    return written.select("row_id", F.col("ml.is_training").alias("is_training"),
-                          F.col("ml.prediction").alias("prediction"), F.col("ml.probability").alias("probability"))
+    prepared = classify.prepare(app_documents(spark, data_dir), SUSPICIOUS_SPEC, carry=True)
+    scored = classify.predict(classify.probabilities(prepared, model), model)
+    ml = F.struct((F.col("prediction") == "true").alias("prediction"), F.col("probs")[1].alias("probability"), "is_training")
+    written = classify.write_results(scored, model, ml, dest or run_dir(spark, "suspicious_scored"))
+    return written.select("row_id", "ml.is_training", "ml.prediction", "ml.probability")
 
 
 def score_events(spark: SparkSession, data_dir: str, num_top_classes: int = 2) -> DataFrame:
@@ -155,47 +139,53 @@ def confident_alerts(spark: SparkSession, data_dir: str, cls: str = "HIGH", min_
     return scored.where((F.col("prediction") == cls) & (p >= min_prob)).select("source", "row_id", p.alias("probability"))
 
 
-def _explained(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: predicted class and every feature's signed contribution to that class's raw score."""
-    scored, model = risk_scored(spark, data_dir)
-    paths = [f"{model.path}/model_{i}" for i in range(len(model.models))]
-    contrib = explain.contributions(risk_prepared(spark, data_dir), model, paths)
-    pred_idx = F.array_position(F.array(*[F.lit(c) for c in model.classes]), F.col("prediction")) - 1
-    preds = scored.select("source", "row_id", pred_idx.cast("int").alias("class_index"))
-    if model.binary:
-        preds = preds.withColumn("class_index", F.lit(0))
-    names = F.array(*[F.lit(f.path) for f in model.spec.features])
-    j = preds.join(contrib, ["source", "row_id", "class_index"])
-    return j.select("source", "row_id", F.arrays_zip(names.alias("feature"), F.col("importance")).alias("fi"))
+def _explained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+    """Every scored document with the contributions to its predicted class, and the features they belong to."""
+    model = risk_model(spark, data_dir)
+    scored = classify.predict(classify.probabilities(risk_prepared(spark, data_dir), model, keep_inputs=True), model)
+    return explain.explained(scored, model), explain.feature_names(model.spec)
+
+
+def largest_contributions(contributions: Column, features: list[str], k: int) -> Column:
+    """The k features with the largest absolute contribution, largest first, ties by name."""
+    pairs = F.arrays_zip(F.array(*[F.lit(f) for f in features]).alias("feature"), contributions.alias("importance"))
+    return F.slice(F.array_sort(pairs, lambda a, b: F.when(F.abs(a["importance"]) > F.abs(b["importance"]), -1)
+                                .when(F.abs(a["importance"]) < F.abs(b["importance"]), 1)
+                                .when(a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0)), 1, k)
 
 
 def explain_predictions(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k features contributing most to each document's predicted class, with signed contributions."""
     if k == 0:
         return spark.createDataFrame([], "source string, row_id long, rank int, feature string, importance double")
-    ex = _explained(spark, data_dir)
-    ranked = F.array_sort(F.col("fi"), lambda a, b: F.when(F.abs(a["importance"]) > F.abs(b["importance"]), -1)
-                          .when(F.abs(a["importance"]) < F.abs(b["importance"]), 1)
-                          .when(a["feature"] < b["feature"], -1).when(a["feature"] > b["feature"], 1).otherwise(0))
-    out = ex.select("source", "row_id", F.posexplode(F.slice(ranked, 1, k)).alias("pos", "e"))
-    return out.select("source", "row_id", (F.col("pos") + 1).cast("int").alias("rank"),
-                      F.col("e.feature").alias("feature"), F.col("e.importance").alias("importance"))
+    ex, features = _explained(spark, data_dir)
+    top = largest_contributions(F.col("explanation.contributions"), features, k)
+    out = ex.select("source", "row_id", F.posexplode(top).alias("pos", "e"))
+    return out.select("source", "row_id", (F.col("pos") + 1).cast("int").alias("rank"), "e.feature", "e.importance")
+
+
+def mean_contributions(contributions: DataFrame, features: list[str]) -> DataFrame:
+    """Features ranked by their mean absolute contribution; the one column holds a document's contributions."""
+    c = F.col(contributions.columns[0])
+    means = contributions.agg(*[F.avg(F.abs(c[i])).alias(f"m{i}") for i in range(len(features))])
+    agg = means.select(F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"m{i}").alias("mean_abs_importance"))
+                                          for i, f in enumerate(features)])))
+    # one row per feature: a global window is small
+    w = Window.orderBy(F.col("mean_abs_importance").desc(), F.col("feature"))
+    return agg.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def global_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model features ranked by mean absolute contribution over all scored documents."""
-    ex = _explained(spark, data_dir).select(F.explode("fi").alias("e"))
-    agg = ex.groupBy(F.col("e.feature").alias("feature")).agg(F.avg(F.abs("e.importance")).alias("mean_abs_importance"))
-    # one row per feature: a global window is small
-    w = Window.orderBy(F.col("mean_abs_importance").desc(), F.col("feature"))
-    return agg.withColumn("rank", F.row_number().over(w).cast("int"))
+    ex, features = _explained(spark, data_dir)
+    return mean_contributions(ex.select("explanation.contributions"), features)
 
 
 def assign_class_min_recall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class weights maximising the worst per-class recall on validation rows, with test recalls."""
     model = risk_model(spark, data_dir)
     probs = classify.probabilities(risk_prepared(spark, data_dir), model).persist()
-    weights, _ = classify.choose_weights(probs.where(F.col("is_validation")), model.classes, model.spec.weight_grid)
+    weights = classify.choose_weights(probs.where(F.col("is_validation")), model.classes, model.spec.weight_grid)
     test = probs.where(F.col("y").isNotNull() & ~F.col("is_training"))
     both = classify.predict(test, model, [1.0] * len(model.classes)).withColumnRenamed("prediction", "p1")
     both = classify.predict(both.drop("top_classes"), model, weights).withColumnRenamed("prediction", "p2")
@@ -214,3 +204,22 @@ def model_training_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, class_name string, num_trees int, max_depth int, "
                                        "step_size double, subsampling_rate double, max_iter int, max_bins int, "
                                        "objective string, trained_at string, path string")
+
+
+def alert_threshold_report(spark: SparkSession, data_dir: str, cls: str = "HIGH") -> DataFrame:
+    """For thresholds of 0 to 95 percent: how many test documents would raise an alert for ``cls``, and how many rightly.
+
+    An alert needs the class to be predicted and its calibrated probability to reach the threshold.
+    """
+    scored, model = risk_scored(spark, data_dir)
+    test = calibration.calibrated(scored, model, cls).where(F.col("y").isNotNull() & ~F.col("is_training"))
+    alert, hit, p = F.col("prediction") == cls, F.col("y") == cls, F.col("calibrated")
+    reached = F.filter(F.sequence(F.lit(0), F.lit(95), F.lit(5)), lambda t: alert & (p >= t / 100))
+    # 20 rows at most for each alert, folded before any shuffle
+    found = test.select(hit.alias("hit"), p.alias("p"), F.explode(reached).alias("min_percent")).groupBy("min_percent").agg(
+        F.count(F.lit(1)).alias("alerts"), F.count_if("hit").alias("hits"), F.avg("p").alias("mean_probability"))
+    wanted = test.agg(F.count_if(hit)).first()[0]
+    alerts, hits = F.coalesce("alerts", F.lit(0)), F.coalesce("hits", F.lit(0))
+    return spark.range(0, 100, 5).select(F.col("id").cast("int").alias("min_percent")).join(found, "min_percent", "left").select(
+        "min_percent", alerts.alias("alerts"), hits.alias("hits"), F.try_divide(hits, alerts).alias("precision"),
+        F.try_divide(hits, F.lit(wanted)).alias("recall"), "mean_probability")

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 import dataclasses
 import json
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventml.functions import draws
-from eventml.operators import classify, readiness, selection
+from eventml.operators import classify, readiness, selection, tuning
 from eventml.operators.recent import within_last
 from eventml.plans import model_jobs
 from eventml.session import shared_dir
@@ -40,50 +38,12 @@ def select_features_by_relevance(spark: SparkSession, data_dir: str) -> DataFram
     return selection.relevance(model_jobs.suspicious_prepared(spark, data_dir), model_jobs.SUSPICIOUS_SPEC)
 
 
-def _cv_score(prepared: DataFrame, spec: classify.JobSpec, folds: int, params: dict) -> tuple[float, float]:
-    """Mean log loss and accuracy of ``params`` over folds of the training rows."""
-    train = prepared.where(F.col("is_training")).withColumn(
-        "fold", F.floor(draws.uniform(spec.seed, "fold", F.col("row_id")) * folds).cast("int")).persist()
-    losses, accs = [], []
-    for k in range(folds):
-        fold_spec = dataclasses.replace(spec, objective="maximize_accuracy", **params)
-        fit_rows = train.withColumn("is_training", F.col("fold") != k).withColumn(
-            "is_validation", F.col("is_validation") & (F.col("fold") != k))
-        model = classify.fit(fit_rows, fold_spec)
-        held = classify.probabilities(train.where(F.col("fold") == k), model)
-        idx = F.array_position(F.array(*[F.lit(c) for c in model.classes]), F.col("y")) - 1
-        p = F.greatest(F.col("probs")[idx.cast("int")], F.lit(1e-15))
-        pred = classify.weighted_argmax(F.col("probs"), [1.0] * len(model.classes), len(model.classes))
-        row = held.agg(F.avg(-F.log(p)).alias("loss"), F.avg((pred == idx).cast("double")).alias("acc")).collect()[0]
-        losses.append(row["loss"])
-        accs.append(row["acc"])
-    train.unpersist()
-    return sum(losses) / folds, sum(accs) / folds
-
-
 def tune_hyperparameters(spark: SparkSession, data_dir: str, folds: int = 3, max_iter: int = 20) -> DataFrame:
-    """Coarse then fine grid search of tree depth and step size by cross-validation on training rows.
-
-    Candidates of a round are fitted concurrently (Spark runs their jobs side by side).
-    """
+    """Coarse then fine grid search of tree depth and step size by cross-validation on training rows."""
     spec = dataclasses.replace(model_jobs.RISK_SPEC, max_iter=max_iter)
-    prepared = model_jobs.risk_prepared(spark, data_dir, spec).persist()
-    results = []
-
-    def run_round(name, grid):
-        with ThreadPoolExecutor(max_workers=4) as pool:
-            scores = list(pool.map(lambda p: _cv_score(prepared, spec, folds, p), grid))
-        for p, (loss, acc) in zip(grid, scores):
-            results.append((name, p["max_depth"], p["step_size"], loss, acc))
-
-    run_round("coarse", [{"max_depth": d, "step_size": s} for d in (2, 4) for s in (0.1, 0.3)])
-    best = min(results, key=lambda r: (r[3], r[1], r[2]))
-    fine = [{"max_depth": best[1], "step_size": round(best[2] * f, 4)} for f in (0.6, 1.5)]
-    fine += [{"max_depth": d, "step_size": best[2]} for d in (best[1] - 1, best[1] + 1) if d >= 1 and d != best[1]]
-    run_round("fine", fine)
-    chosen = min(results, key=lambda r: (r[3], r[1], r[2]))
-    rows = [(r[0], int(r[1]), float(r[2]), float(r[3]), float(r[4]), r == chosen) for r in results]
-    prepared.unpersist()
+    results = tuning.search(model_jobs.risk_prepared(spark, data_dir, spec), spec, folds=folds)
+    chosen = tuning.best(results)
+    rows = [(r.round, r.params["max_depth"], r.params["step_size"], r.loss, r.accuracy, r is chosen) for r in results]
     return spark.createDataFrame(rows, "round string, max_depth int, step_size double, mean_log_loss double, "
                                        "mean_accuracy double, chosen boolean")
 

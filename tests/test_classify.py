@@ -54,14 +54,12 @@ def test_save_and_load_keep_predictions(spark, sf001, risk, tmp_path):
 
 def test_contributions_add_up(spark, sf001, risk):
     model, _ = risk
-    prepared = model_jobs.risk_prepared(spark, sf001)
-    paths = [f"{model.path}/model_{i}" for i in range(len(model.models))]
-    contrib = explain.contributions(prepared, model, paths)
-    margins = classify.probabilities(prepared, model).select("source", "row_id", "margins")
-    err = contrib.join(margins, ["source", "row_id"]).select(
-        (F.col("baseline") + F.aggregate("importance", F.lit(0.0), lambda a, x: a + x)
-         - F.col("margins")[F.col("class_index")]).alias("e"))
-    assert err.where(F.abs("e") > 1e-6).count() == 0
+    scored = classify.predict(classify.probabilities(model_jobs.risk_prepared(spark, sf001), model, keep_inputs=True), model)
+    e, margin = F.col("explanation"), F.col("margins")[F.array_position(
+        F.array(*[F.lit(c) for c in model.classes]), F.col("prediction")).cast("int") - 1]
+    total = e.baseline + F.aggregate(e.contributions, F.lit(0.0), lambda a, x: a + x)
+    off = explain.explained(scored, model).where((F.abs(total - margin) > 1e-6) | (F.abs(e.raw - margin) > 1e-6))
+    assert off.count() == 0
 
 
 def test_min_recall_weights_help_the_worst_class(spark, sf001):
