@@ -14,19 +14,25 @@ from eventml.llm.common import is_training_row, prepare
 
 CHAIN = 64                # words that are labelled together; longer texts are several chains
 TABLE = 1 << 18           # rows of the weight table into which features are hashed
-LETTERS = 8               # letters of a word whose n-grams count
+LETTERS = 8               # letters read at once; longer words are read in pieces that overlap by two
 SAMPLE_PER_LANGUAGE = 500  # documents of each language that the model is fitted on, about
 UNKNOWN = "und"
 
 
 def find_words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Code points of all texts in lower case, where each word starts and ends, and its text. Words are runs of letters."""
+    """Code points of all texts in lower case, where each word (or piece of a long one) starts and ends, and
+    its text. Words are runs of letters."""
     lowered = [(t or "").lower() for t in texts]
     points = np.frombuffer("\n".join([*lowered, ""]).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
     letter = ((points >= 97) & (points <= 122)) | ((points >= 0xAA) & (points != 0xD7) & (points != 0xF7) &
                                                    ((points < 0x2000) | (points > 0x206F)))
     edges = np.diff(np.concatenate([[False], letter]).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
+    # scripts without spaces write whole sentences as one word: pieces show each of their n-grams
+    pieces = np.maximum(1, -(-(ends - starts - 2) // (LETTERS - 2)))
+    piece = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    starts = np.repeat(starts, pieces) + piece * (LETTERS - 2)
+    ends = np.minimum(starts + LETTERS, np.repeat(ends, pieces))
     texts_end = np.cumsum([len(t) + 1 for t in lowered])
     return points, starts, ends, np.searchsorted(texts_end, starts, "right")
 

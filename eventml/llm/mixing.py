@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventml.llm.common import GAP, checkpointed
+from eventml.llm.common import GAP, checkpointed, free_name
 
 REPEATS = 3         # no source and no document is taken more often than this
 PREFERENCE = 0.5    # inclusion grows with this power of a document's length class
@@ -115,8 +115,8 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0), repeats:
 
 def mixed(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0)) -> DataFrame:
     """The documents of a mix, each as often as it is taken. Rows that repeat an id and a size count as one choice."""
-    copies = mix(docs, weights).where("copies > 0").groupBy(F.col("doc_id").alias("d"), F.col("size").alias("n")).agg(
-        F.max("copies").alias("times"))
-    sized = docs.withColumn("words_", word_count(F.col("text")))
-    return (sized.join(copies, sized["doc_id"].eqNullSafe(copies["d"]) & (sized["words_"] == copies["n"]))
-            .withColumn("copy_", F.explode(F.sequence(F.lit(1), F.col("times")))).select(*docs.columns))
+    doc, size, times, copy = (free_name(docs, n) for n in ("_doc", "_size", "_times", "_copy"))
+    copies = mix(docs, weights).where("copies > 0").groupBy(F.col("doc_id").alias(doc), F.col("size").alias(size)).agg(
+        F.max("copies").alias(times))
+    same = F.col("doc_id").eqNullSafe(F.col(doc)) & (word_count(F.col("text")) == F.col(size))
+    return (docs.join(copies, same).withColumn(copy, F.explode(F.sequence(F.lit(1), F.col(times)))).select(*docs.columns))

@@ -9,7 +9,7 @@ from eventml.llm.common import checkpointed, words
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\x0b\f\r"
-LEAST_ROWS = 200   # groups with fewer rows use the sketch of their language, merged from its sources
+SHARED_ROWS = 200  # rows' worth of its whole language in the limits of each source
 SPREADS = 3.0      # how many times the distance from median to 90th percentile a value may lie beyond the latter
 #: Shares that mark a poor text when high, each with the smallest distance that counts as spread.
 SHARES = {"symbol_share": 0.03, "duplicate_line_share": 0.15, "repeat_share": 0.06, "capital_share": 0.1}
@@ -53,7 +53,8 @@ def limits(metrics: DataFrame) -> DataFrame:
     """Highest accepted share of each kind for every language and source.
 
     Each group's quantile sketches are built where its rows are and merged, so a
-    group of any size takes one pass. Small groups use their language's sketches.
+    group of any size takes one pass. Each limit is an average of the source's own and its language's, weighted by the
+    source's rows against ``SHARED_ROWS``, so few rows decide little and no number of rows changes the rule.
     """
     sketches = metrics.groupBy("lang", "source").agg(
         F.count("*").alias("rows"), *(F.kll_sketch_agg_double(s).alias(s) for s in SHARES))
@@ -61,9 +62,12 @@ def limits(metrics: DataFrame) -> DataFrame:
     whole = sketches.groupBy(F.col("lang").alias("lang_")).agg(*(F.kll_merge_agg_double(s).alias(f"{s}_lang") for s in SHARES))
 
     def limit(share: str, least: float) -> Column:
-        sketch = F.when(F.col("rows") >= LEAST_ROWS, F.col(share)).otherwise(F.col(f"{share}_lang"))
-        middle, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.9))
-        return high + SPREADS * F.greatest(high - middle, F.lit(least))
+        def of(sketch: str) -> Column:
+            middle, high = (F.kll_sketch_get_quantile_double(F.col(sketch), F.lit(q)) for q in (0.5, 0.9))
+            return high + SPREADS * F.greatest(high - middle, F.lit(least))
+
+        own = F.col("rows") / (F.col("rows") + SHARED_ROWS)
+        return own * of(share) + (1 - own) * of(f"{share}_lang")
 
     return sketches.join(whole, F.col("lang").eqNullSafe(F.col("lang_"))).select(
         F.col("lang").alias("lang_"), F.col("source").alias("source_"), *(limit(s, n).alias(f"{s}_limit") for s, n in SHARES.items()))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect
 from collections import Counter
 from collections.abc import Iterator
 
@@ -13,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventml.llm.common import checkpointed, prepare
+from eventml.llm.common import checkpointed, free_name, prepare
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 10   # words on either side of an entity whose co-occurrence is counted
@@ -94,13 +95,11 @@ def _scan(text: str | None) -> dict:
     text = text or ""
     spans, near = personal_spans(text), set()
     covered = _covered(text, spans) if spans else b""
+    terms = [m for m in TERM.finditer(text) if not any(covered[m.start():m.end()])] if spans else []
+    starts = [m.start() for m in terms]
     for _, start, end in spans:
-        before = text[max(0, start - 40 * CONTEXT_WORDS):start]
-        after = text[end:end + 40 * CONTEXT_WORDS]
-        terms = [(m, start - len(before)) for m in list(TERM.finditer(before))[-CONTEXT_WORDS:]]
-        terms += [(m, end) for m in list(TERM.finditer(after))[:CONTEXT_WORDS]]
-        entity = text[start:end].lower()
-        near.update((entity, m.group().lower()) for m, shift in terms if not any(covered[m.start() + shift:m.end() + shift]))
+        at, entity = bisect(starts, start), text[start:end].lower()
+        near.update((entity, m.group().lower()) for m in terms[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS])
     return {"base": spans, "entities": sorted({text[start:end].lower() for _, start, end in spans}), "near": sorted(near)}
 
 
@@ -231,8 +230,9 @@ def sanitised(docs: DataFrame) -> DataFrame:
 
     ``n_chars`` follows the new text; null texts stay null. All rows stay.
     """
+    key, found = free_name(docs, "_text_key"), free_name(docs, "_spans")
     spans = protected_spans(docs).where(F.size("base") > 0).dropDuplicates(["key"]).select(
-        "key", F.concat("base", "added").alias("spans"))
+        F.col("key").alias(key), F.concat("base", "added").alias(found))
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series, spans: pd.Series) -> pd.Series:
@@ -240,6 +240,6 @@ def sanitised(docs: DataFrame) -> DataFrame:
                           for t, s in zip(texts, spans)], dtype=object)
 
     own = F.col("text")
-    changed = docs.withColumn("key", F.md5("text")).join(spans, "key", "left").withColumn(
-        "text", F.when(F.col("spans").isNull(), own).otherwise(masked(own, "spans")))
+    changed = docs.withColumn(key, F.md5("text")).join(spans, key, "left").withColumn(
+        "text", F.when(F.col(found).isNull(), own).otherwise(masked(own, found)))
     return changed.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars"))).select(*docs.columns)

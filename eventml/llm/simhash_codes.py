@@ -218,9 +218,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
 def one_of_each_group(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Documents without near-duplicates: of each group the one with the smallest id stays, whole.
 
-    Of rows that repeat that id one stays. Rows without an id can't be told apart and all stay.
+    Of rows that repeat that id the one with the least hash of its text stays, so reruns agree. Rows without an id can't
+    be told apart and all stay.
     """
     groups = near_duplicates(docs.where("doc_id IS NOT NULL"), shingle_words, max_bits)
     stay = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(stay, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    kept = (docs.join(stay, "doc_id", "left_semi").groupBy("doc_id").agg(
+        F.min_by(row, F.struct(F.xxhash64("text"), F.xxhash64(row))).alias("row")).select("row.*"))
     return kept.unionByName(docs.where("doc_id IS NULL"))

@@ -9,27 +9,33 @@ from pyspark.sql import functions as F
 ANCHORS = ("a", "and", "in", "is", "of", "that", "the", "to", "das", "der", "die", "ein", "ist", "und", "zu",
            "de", "des", "est", "et", "la", "le", "les", "un", "une", "el", "en", "los", "que", "una", "y")
 CHAIN = 4        # content words in a chain; with its anchor it spans five words
-STRETCH = 16     # in longer stretches of content words chains also start at words chosen by their hash
-CHOSEN = 4       # one in so many different words is chosen
 MARK = "\x01"
-SLICES = 256     # ranges of ids in which neighbours are looked for side by side, at most
+SLICES = 4096    # ranges of ids in which neighbours are looked for side by side, at most
 
 
 def signatures(text: Column) -> Column:
     """The set of a text's signatures, sorted: hashes of the chains of content words after common words.
 
     The start of a text counts as a common word, so that every text with a
-    content word has a signature. Where common words are far apart, as in other
-    languages and in lists, chains also start at words that their hashes choose,
-    so that signatures cover the whole text. Letter case and punctuation don't matter.
+    content word has a signature. Where more than one chain of content words
+    follows a common word, chains also start at the word with the least hash of
+    every four in a row, so that each word lies in some chain, in any language,
+    and an edit changes only the chains around it. Letter case and punctuation
+    don't matter.
     """
     plain = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "), F.lit(" "))
     marked = F.concat(F.lit(MARK), F.ltrim(F.regexp_replace(plain, f"(?<= )(?:{'|'.join(ANCHORS)}) ", MARK)))
     chains = F.regexp_extract_all(marked, F.lit(f"{MARK}(?=([^ {MARK}]+(?: [^ ]+){{0,{CHAIN - 1}}}))"), F.lit(1))
-    long = F.filter(F.split(marked, MARK), lambda s: F.length(s) - F.length(F.translate(s, " ", "")) > STRETCH)
-    more = F.flatten(F.transform(F.transform(long, lambda s: F.split(F.rtrim(s), " ")), lambda words: F.filter(F.transform(
-        words, lambda w, i: F.when(F.pmod(F.xxhash64(w), F.lit(CHOSEN)) == 0, F.array_join(F.slice(words, i + 1, CHAIN), " "))),
-        lambda c: c.isNotNull())))
+    stretches = F.transform(F.split(marked, MARK), lambda s: F.split(F.rtrim(s), " "))
+    hashed = F.transform(F.filter(stretches, lambda words: F.size(words) > CHAIN), lambda words: F.struct(
+        words.alias("words"), F.transform(words, lambda w: F.xxhash64(w)).alias("hashes")))
+
+    def chosen(s: Column) -> Column:
+        """The place of the least hash in every run of a chain's length, each once."""
+        return F.array_distinct(F.transform(F.sequence(F.lit(1), F.size(s.words) - CHAIN + 1), lambda k: (
+            k - 1 + F.array_position(F.slice(s.hashes, k, CHAIN), F.array_min(F.slice(s.hashes, k, CHAIN)))).cast("int")))
+
+    more = F.flatten(F.transform(hashed, lambda s: F.transform(chosen(s), lambda i: F.array_join(F.slice(s.words, i, CHAIN), " "))))
     return F.sort_array(F.array_distinct(F.transform(F.concat(chains, more), lambda c: F.hash(F.translate(c, MARK, "")))))
 
 
@@ -83,10 +89,11 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
     # one row for each range
     firsts = sorted((r["slice"], r["first"], r["none"]) for r in docs.groupBy("slice").agg(
         F.coalesce(F.min("doc_id"), F.lit(0)).alias("first"), F.max(F.col("doc_id").isNull()).alias("none")).collect())
-    before = F.lit(None).cast("int")
-    for k, (part, first, none) in enumerate(firsts):
-        here = F.col("doc_id").isNull() if none else F.col("doc_id") == first
-        before = F.when((F.col("slice") == part) & here, firsts[k - 1][0]).otherwise(before)
+    known = {part: (first, none, firsts[k - 1][0]) for k, (part, first, none) in enumerate(firsts)}
+    first, none, earlier = (F.get(F.array(*[F.lit(known.get(part, (None, None, None))[i]).cast(kind) for part in range(len(cuts) + 1)]),
+                                  F.col("slice")) for i, kind in enumerate(("long", "boolean", "int")))
+    # where a slice holds rows without an id, those come first
+    before = F.when(F.when(none, F.col("doc_id").isNull()).otherwise(F.col("doc_id") == first), earlier)
     places = F.filter(F.array(F.struct(F.col("slice").alias("part"), F.lit(False).alias("guest")),
                               F.struct(before.alias("part"), F.lit(True).alias("guest"))), lambda p: p.part.isNotNull())
     order = Window.partitionBy("part").orderBy("guest", F.col("doc_id").asc_nulls_first(), F.xxhash64("text"))

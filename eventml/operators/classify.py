@@ -85,7 +85,7 @@ def _input_identity(path: str) -> str:
 
 def value_set(values: Column) -> Column:
     """An array as one category: its distinct values in order, so neither repeats nor order matter and none is lost."""
-    return F.array_join(F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull()))), ",")
+    return F.to_json(F.array_sort(F.array_distinct(F.filter(values, lambda v: v.isNotNull()))))
 
 
 def _leaf_types(schema: T.StructType, prefix: str = ""):

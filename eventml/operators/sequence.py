@@ -12,22 +12,21 @@ def inter_arrival(df: DataFrame, key: str, ts: str, tie: str, start: str) -> Dat
     """Seconds since the same key's previous event (never negative; the first from ``start``).
 
     Events are ordered by (ts, tie) per key. To keep a hot key from landing in a
-    single task, each key's events are first split by UTC day: gaps inside a day
-    come from a window over (key, day); the first event of a day looks up the
-    last event of the key's previous active day from a small per-(key, day)
+    single task, each key's events are first split by hour: gaps inside an hour
+    come from a window over (key, hour); the first event of an hour looks up the
+    last event of the key's previous active hour from a small per-(key, hour)
     summary.
     """
-    day = F.to_date(F.col(ts))
-    d = df.withColumn("_day", day)
-    within = Window.partitionBy(key, "_day").orderBy(ts, tie)
+    d = df.withColumn("_hour", F.floor(F.unix_seconds(F.col(ts)) / 3600))
+    within = Window.partitionBy(key, "_hour").orderBy(ts, tie)
     d = d.withColumn("_prev", F.lag(F.col(ts)).over(within))
-    last_of_day = d.groupBy(key, "_day").agg(F.max_by(F.col(ts), F.struct(F.col(ts), F.col(tie))).alias("_last"))
-    by_key = Window.partitionBy(key).orderBy("_day")
-    carry = last_of_day.select(key, "_day", F.lag("_last").over(by_key).alias("_carry"))
-    d = d.join(carry, [key, "_day"], "left")
+    last_of_hour = d.groupBy(key, "_hour").agg(F.max_by(F.col(ts), F.struct(F.col(ts), F.col(tie))).alias("_last"))
+    by_key = Window.partitionBy(key).orderBy("_hour")
+    carry = last_of_hour.select(key, "_hour", F.lag("_last").over(by_key).alias("_carry"))
+    d = d.join(carry, [key, "_hour"], "left")
     prev = F.coalesce(F.col("_prev"), F.col("_carry"), F.to_timestamp(F.lit(start)))
     gap = (F.unix_micros(F.col(ts)) - F.unix_micros(prev)) / F.lit(1e6)
-    return d.withColumn("gap_seconds", F.greatest(F.lit(0.0), gap)).drop("_day", "_prev", "_carry")
+    return d.withColumn("gap_seconds", F.greatest(F.lit(0.0), gap)).drop("_hour", "_prev", "_carry")
 
 
 def global_sequence(df: DataFrame, order: list[Column], name: str = "seq") -> DataFrame:

@@ -63,14 +63,15 @@ WHERE event_time > TIMESTAMPTZ '2026-03-01 05:00:00+00' - INTERVAL 30 DAY
 def suspicious_signal_counts(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> DataFrame:
     """Application audit documents of the last 30 days and how many show each risk signal."""
     recent = documents(within_last(read_table(spark, data_dir, "app_audit"), "30 days", as_of)
-                       .select("row_id", "audit", "source"))
-    country = col("source.geo.country_iso_code")
+                       .select("row_id", "audit.risk_score", "audit.off_hours", "audit.new_device", "audit.vpn_detected",
+                               "audit.mfa_used", col("source.geo.country_iso_code").alias("country")))
+    country = F.col("country")
     return conditional_counts(recent, [
-        ("high_risk", col("audit.risk_score") > 75),
-        ("off_hours", col("audit.off_hours")),
-        ("new_device", col("audit.new_device")),
-        ("vpn", col("audit.vpn_detected")),
-        ("no_mfa", ~col("audit.mfa_used")),
+        ("high_risk", F.col("risk_score") > 75),
+        ("off_hours", F.col("off_hours")),
+        ("new_device", F.col("new_device")),
+        ("vpn", F.col("vpn_detected")),
+        ("no_mfa", ~F.col("mfa_used")),
         ("foreign", country.isNotNull() & (country != "US")),
     ])
 

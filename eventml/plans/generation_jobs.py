@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from eventml.functions import calendar
 from eventml.operators import generate, schedule
-from eventml.session import run_dir
+from eventml.session import path_exists, run_dir
 from eventml.sources import tables
 from eventml.sources.tables import read_table
 
@@ -37,6 +37,11 @@ def backfill(spark: SparkSession, data_dir: str, streams: list[str], as_of: str,
         declared = tables.template_for(spark, data_dir, stream, rows.schema)
         typed = tables.conform(rows, declared).withColumn(
             "event_date", calendar.local_date(F.col("event_time"), tz))
+        if path_exists(spark, f"{out}/{stream}"):
+            # a repeated run finds its rows there already; only the dates it covers are read
+            there = spark.read.parquet(f"{out}/{stream}").select("event_date", "row_id")
+            typed = typed.join(there.join(typed.select("event_date").distinct(), "event_date", "left_semi"),
+                               ["event_date", "row_id"], "left_anti")
         typed.write.mode("append").partitionBy("event_date").parquet(f"{out}/{stream}")
         written = spark.read.parquet(f"{out}/{stream}")
         # a row fails when it lost its event time or id while taking the declared types

@@ -233,3 +233,39 @@ def test_pipeline_keeps_clean_documents(spark, small):
         assert kept.columns == docs.columns
         assert kept.count() >= (0.4 if name == "source mix" else 0.8) * docs.count()
         docs = kept
+
+
+def test_every_content_word_changes_the_fingerprint(spark):
+    words = [f"w{i}" for i in range(30)]
+    texts = [(n, k, " ".join(["the", *words[:k], *(["other"] if k < n else []), *words[k + 1:n]])) for n in (2, 5, 8, 17, 30) for k in range(n + 1)]
+    rows = spark.createDataFrame(texts, "n int, k int, text string").select("n", "k", spot_signatures.signatures(F.col("text")).alias("s"))
+    for n, found in pd.DataFrame(rows.collect(), columns=["n", "k", "s"]).groupby("n"):
+        assert len({tuple(s) for s in found["s"]}) == n + 1
+
+
+def test_search_for_similar_signature_sets_is_complete(spark):
+    rng = np.random.default_rng(7)
+    base = [rng.choice(500, size, replace=False) for size in rng.integers(1, 60, 30)]
+    sets = [sorted({*s.tolist()} ^ {*rng.integers(0, 500, k).tolist()}) for s in base for k in (0, 1, 3, 8)] + [[]]
+    docs = spark.createDataFrame(list(enumerate(sets)), "doc_id long, signatures array<int>")
+    found = {(r.query_id, r.doc_id) for r in spot_signatures.similar_to(docs.where("doc_id % 20 = 0"), docs, 0.7).collect()}
+    assert found == {(q, d) for q, a in enumerate(sets) for d, b in enumerate(sets)
+                     if q % 20 == 0 and a and b and len({*a} & {*b}) >= 0.7 * len({*a} | {*b})}
+
+
+def test_letters_without_spaces_are_all_read():
+    text = "".join(chr(0x4E00 + i) for i in range(40))
+    points, starts, ends, _ = language_labels.find_words(["ab", text])
+    parts = ["".join(map(chr, points[a:b])) for a, b in zip(starts, ends)]
+    assert parts[0] == "ab" and max(map(len, parts)) == 8
+    assert all(any(text[i:i + 3] in p for p in parts) for i in range(38))
+
+
+def test_own_columns_stay(spark, small):
+    # columns that the operators also use inside keep the caller's values
+    docs = documents(spark, small).limit(60)
+    for name in ("key", "spans", "d", "n", "times", "row", "print"):
+        docs = docs.withColumn(name, F.concat(F.lit(name), F.col("doc_id").cast("string")))
+    for kept in (sanitise.sanitised(docs), mixing.mixed(docs), simhash_codes.one_of_each_group(docs)):
+        assert kept.columns == docs.columns and kept.count() > 0
+        assert kept.where("key <> concat('key', doc_id) or times <> concat('times', doc_id)").count() == 0
