@@ -179,6 +179,42 @@ def test_toxicity_learns_an_expression(spark, none):
     assert toxicity.fit(none, spark.createDataFrame([], LABELS)).score(None) < 0.5
 
 
+def test_log_ratios_are_those_of_two_kneser_ney_models(spark):
+    rng = np.random.default_rng(2)
+    texts = [("".join(rng.choice(list("abc "), 60)), int(k % 3 == 0) if k < 12 else None) for k in range(20)]  # made up
+    grams = [(g, c) for t, c in texts for g in toxicity.grams(t).tolist()]
+    counts = [Counter(g for g, c in grams if c == k) for k in (1, 0)]
+    rows = [(g, counts[0][g], counts[1][g]) for g in {g for g, _ in grams}]
+    found = toxicity.log_ratios(spark.createDataFrame(rows, "gram long, toxic long, ordinary long")).toArrow()
+    model = toxicity.ToxicityModel(toxicity.Lookup(found["key"].to_numpy(), found["ratio"].to_numpy()), np.zeros(5))
+
+    bits, tails = toxicity.BITS, Counter(g % toxicity.CONTEXT % (1 << toxicity.BITS * (toxicity.ORDER - 1)) for g, _, _ in rows)
+
+    def probability(gram, count, shared):
+        after = {g: n for g, n in count.items() if g >> bits == gram >> bits}
+        total = sum(after.values())
+        if not total:
+            return shared
+        saved = sum(min(n, toxicity.DISCOUNT) for n in after.values())
+        return max(count[gram] - toxicity.DISCOUNT, 0) / total + saved / total * shared
+
+    for gram, _, _ in rows:
+        tail = gram % (1 << bits * (toxicity.ORDER - 1))
+        near = [n for t, n in tails.items() if t >> bits == tail >> bits]
+        shared = (tails[tail] - toxicity.SHARED_DISCOUNT + toxicity.SHARED_DISCOUNT * len(near) / toxicity.ALPHABET) / sum(near)
+        wanted = np.log(probability(gram, counts[0], shared) / probability(gram, counts[1], shared))
+        assert abs(model.log_ratios(np.array([gram]))[0] - wanted) < 1e-5
+
+
+def test_lookup_loses_no_key():
+    rng = np.random.default_rng(3)
+    keys = np.unique(rng.integers(0, 2**50, 5000))
+    table = toxicity.Lookup(keys[::2], np.arange(len(keys[::2]), dtype=float))
+    known, values = table.find(keys)
+    assert known[::2].all() and not known[1::2].any() and (values[::2] == np.arange(len(keys[::2]))).all()
+    assert not toxicity.Lookup(keys[:0], np.zeros(0)).find(keys)[0].any()
+
+
 def test_passage_with_changed_words_is_found(spark, few, none):
     rng = np.random.default_rng(4)
     word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
