@@ -231,8 +231,7 @@ def test_passages_with_other_words_between_them_are_found():
     word = lambda n: rng.integers(-2**15, 2**15, n).astype(np.int16)
     left, right, stray = word(50), word(50), word(8)
     a, b = (np.concatenate([word(20), left, word(40), right, word(30), stray, word(20)]) for _ in "ab")
-    matches = [np.array(x) for x in ((30, 60, 115, 190),)]
-    pair = pd.DataFrame({"doc": [2], "other": [1], "at": matches, "there": matches, "words": [a], "other_words": [b]})
+    pair = pd.DataFrame({"doc": [2], "other": [1], "words": [a], "other_words": [b]})
     found = next(shared_passages._passages(iter([pair])))
     assert sorted(zip(found["start"], found["length"], found["likeness"])) == [(20, 50, 1.0), (110, 50, 1.0)]
 
@@ -250,6 +249,30 @@ def test_passage_whose_parts_stand_in_earlier_documents_is_found(spark):
     assert {(r.doc_id, r.start, r.length, r.of_doc_id) for r in found} == pairs
 
 
+@pytest.mark.parametrize("every,least", [(7, 0.9), (10, 0.95), (15, 0.98)])
+def test_passages_with_many_changed_words_are_found(spark, every, least):
+    rng = np.random.default_rng(every)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    texts = []
+    for k in range(0, 600, 2):  # of 60 words every seventh, tenth or fifteenth is another one in the later document
+        passage = word(60)
+        changed = [w if i % every != every - 1 else "other" + w for i, w in enumerate(passage)]
+        texts += [(k, " ".join(word(70) + passage + word(40))), (k + 1, " ".join(word(30) + changed + word(90)))]
+    found = shared_passages.shared_passages(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert all(r.of_doc_id == r.doc_id - 1 and r.doc_id % 2 for r in found)
+    assert len({r.doc_id for r in found}) >= least * 300
+
+
+def test_passage_of_most_documents_links_them_all(spark):
+    rng = np.random.default_rng(12)
+    word = lambda n: [f"w{x}" for x in rng.integers(0, 10**6, n)]
+    passage, line = word(60), word(12)
+    texts = [" ".join(word(20) + (passage if i % 3 else line * 2) + word(20)) for i in range(1500)]
+    found = shared_passages.shared_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    roots = dict(connected_components(found.select("doc_id", "of_doc_id")).collect())
+    assert roots == {i: 1 for i in range(1500) if i % 3}
+
+
 def test_licence_of_the_nearest_directory(spark, none):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x"), (6, "a/f.py", None),
