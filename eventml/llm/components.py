@@ -15,14 +15,15 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Every node hands its larger neighbours over to the smallest node it knows."""
     near = _both_ways(edges)
-    least = near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
+    # a table of its own, so that a node with very many neighbours can be split in the join
+    least = checkpointed(near.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m")))
     return near.where("b > a").join(least, "a").selectExpr("b AS a", "m AS b").distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Every node hands its smaller neighbours, and itself, over to the smallest of them."""
     down = edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b")
-    least = down.groupBy("a").agg(F.min("b").alias("m"))
+    least = checkpointed(down.groupBy("a").agg(F.min("b").alias("m")))
     moved = down.join(least, "a").selectExpr("b AS a", "m AS b").union(least.selectExpr("a", "m AS b"))
     return moved.where("a <> b").distinct()
 
@@ -42,7 +43,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpointed(edges.selectExpr("greatest(a, b) AS a", "least(a, b) AS b").distinct())
     seen = None
     while True:
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == seen:
             return edges.selectExpr("a AS node", "b AS component").union(

@@ -284,6 +284,55 @@ def test_licence_of_the_nearest_directory(spark, none):
     assert licences.scan(none.withColumn("path", F.lit("x"))).count() == 0
 
 
+#: Openings of usual licence files, wrapped as they are there; the holder is made up.
+FILES = {
+    "MIT": """MIT License
+
+Copyright (c) 2020 Some Body
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:""",
+    "BSD-3-Clause": """Copyright (c) 2020, Some Body
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:""",
+    "Apache-2.0": """
+                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+
+   1. Definitions.""",
+    "GPL-3.0": """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Copyright (C) 2007 Free Software Foundation, Inc. <https://fsf.org/>
+ Everyone is permitted to copy and distribute verbatim copies""",
+}
+
+
+def test_usual_licence_files_are_recognised_and_inherited(spark, few):
+    rows = [(k, f"{name}/{part}", text) for k, (name, text) in enumerate(FILES.items()) for part in ("LICENSE", "src/deep/a.py")]
+    rows = [(2 * k + p.endswith("py"), p, "import this" if p.endswith("py") else text) for k, p, text in rows]
+    rows += [(100, "x/a.c", "/* This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General"
+              " Public License as published by\n * the Free Software Foundation, either version 3 of the License, or\n */ int a;"),
+             (101, "x/b.c", "Copyright 2020 Some Body. All rights reserved. Released under the MIT License. More text follows here."),
+             (102, "x/c.c", "The software of this license office has a permission for free use of the general public.")]
+    found = {r.doc_id: (r.licence, r.found_in) for r in licences.scan(spark.createDataFrame(rows, "doc_id long, path string, text string")).collect()}
+    for k, name in enumerate(FILES):
+        assert found[2 * k] == found[2 * k + 1] == (name, f"{name}/LICENSE")
+    assert found[100] == ("GPL-3.0", "x/a.c") and found[101] == ("MIT", "x/b.c") and found[102] == (None, None)
+    # very long, null and repeated texts, and columns that the operator also uses inside
+    odd = few.withColumns({"path": F.lit("a/b"), "file": F.lit(1), "licence": F.lit("own")})
+    assert licences.scan(odd).where("licence IS NULL").count() == 8
+
+
 def test_pipeline_keeps_clean_documents(spark, small):
     import corpus_pipeline
     docs = documents(spark, small)
