@@ -18,7 +18,8 @@ from eventml.llm.common import checkpointed, free_name, prepare
 
 KINDS = ("email", "ip", "card", "phone")
 CONTEXT_WORDS = 10   # words on either side of an entity whose co-occurrence is counted
-CAUTION = 1.0        # texts' worth of doubt that a term says more about an entity than chance, against few sightings
+CAUTION = 3.0        # texts' worth of doubt that a term says more about an entity than chance, against few sightings
+NAME_CAUTION = 1.0   # the same for terms that are written like names
 GENERALISE_BITS = 1.0  # a term that leaves less doubt than this about the entity is generalised
 REMOVE_BITS = 0.1      # one that leaves less than this is removed
 
@@ -91,15 +92,22 @@ def _covered(text: str, spans) -> bytearray:
     return covered
 
 
+def _like_name(text: str, start: int) -> bool:
+    """Whether the word at ``start`` has a capital although no sentence begins there."""
+    before = text[max(start - 2, 0):start]
+    return text[start].isupper() and len(before) == 2 and before[1] == " " and before[0] not in ".!?: \t\n"
+
+
 def _scan(text: str | None) -> dict:
     text = text or ""
     spans, near = personal_spans(text), set()
     covered = _covered(text, spans) if spans else b""
     terms = [m for m in TERM.finditer(text) if not any(covered[m.start():m.end()])] if spans else []
-    starts = [m.start() for m in terms]
+    starts, names = [m.start() for m in terms], {m.group().lower() for m in terms if _like_name(text, m.start())}
     for _, start, end in spans:
         at, entity = bisect(starts, start), text[start:end].lower()
-        near.update((entity, m.group().lower()) for m in terms[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS])
+        close = {m.group().lower() for m in terms[max(0, at - CONTEXT_WORDS):at + CONTEXT_WORDS]}
+        near.update((entity, term, term in names) for term in close)
     return {"base": spans, "entities": sorted({text[start:end].lower() for _, start, end in spans}), "near": sorted(near)}
 
 
@@ -107,7 +115,7 @@ def scan(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``base``, the spans that patterns find, their different ``entities``, and ``near``, the terms within ten words of each."""
     prepare(docs.sparkSession)
 
-    @F.pandas_udf(f"struct<base:array<{SPAN}>,entities:array<string>,near:array<struct<entity:string,term:string>>>")
+    @F.pandas_udf(f"struct<base:array<{SPAN}>,entities:array<string>,near:array<struct<entity:string,term:string,name:boolean>>>")
     def scanned(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_scan(t) for t in texts], columns=["base", "entities", "near"])
 
@@ -129,13 +137,15 @@ def disclosing_terms(scans: DataFrame, texts: DataFrame, most_bits: float = GENE
     beyond it is the doubt that remains: the negative logarithm of the share of
     the term's documents in which it stands near the entity. That share is drawn
     towards the entity's share of all documents, the more the fewer different
-    texts speak for it, so a single sighting counts, but less than many. ``scans``
-    has ``key, entities, near`` of each document, ``texts`` its ``text``.
+    texts speak for it. So an ordinary word needs to be seen with an entity in
+    several texts, however rare it is, while one is enough for a word written like
+    a name, if hardly any other text has it. ``scans`` has ``key, entities, near``
+    of each document, ``texts`` its ``text``.
     """
     holders = checkpointed(scans.where(F.size("entities") > 0).groupBy("key").agg(
         F.count("*").alias("copies"), F.first("entities").alias("entities"), F.first("near").alias("near")))
     pairs = checkpointed(holders.select("copies", F.explode("near").alias("pair")).groupBy("pair.entity", "pair.term").agg(
-        F.sum("copies").alias("together"), F.count("*").alias("texts")))
+        F.sum("copies").alias("together"), F.count("*").alias("texts"), F.max("pair.name").alias("name")))
     if pairs.isEmpty():
         return pairs.select("entity", "term", F.lit(0.0).alias("bits"))
     held = _slots(pairs)
@@ -157,7 +167,8 @@ def disclosing_terms(scans: DataFrame, texts: DataFrame, most_bits: float = GENE
         (F.sum("copies") / scans.count()).alias("usual"))
     # copies of a text are no further evidence, so the term's documents are scaled to different texts
     among = F.col("texts") * F.greatest("everywhere", "together") / F.col("together")
-    share = (F.col("texts") + CAUTION * F.col("usual")) / (among + CAUTION)
+    caution = F.when(F.col("name"), NAME_CAUTION).otherwise(CAUTION)
+    share = (F.col("texts") + caution * F.col("usual")) / (among + caution)
     return pairs.join(seen, "term").join(usual, "entity").where(share > F.col("usual")).select(
         "entity", "term", (-F.log2(share)).alias("bits")).where(F.col("bits") <= most_bits)
 
@@ -207,10 +218,9 @@ def protected_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     scans = scan(texts.withColumn("key", F.md5("text")))
     scans = checkpointed(scans.withColumn("text", F.when(F.size("base") > 0, F.col("text"))))
     terms = checkpointed(disclosing_terms(scans, texts))
-    added = (_occurrences(scans, terms)
-             .groupBy("key").agg(F.collect_list(F.struct(
-                 F.when(F.col("bits") <= REMOVE_BITS, "remove").otherwise("general").alias("kind"), "start", "end"))
-                 .alias("added")))
+    kind = F.when(F.col("bits") <= REMOVE_BITS, "remove").otherwise("general").alias("kind")
+    # a table of its own, so that a text with very many copies can be split in the join
+    added = checkpointed(_occurrences(scans, terms).groupBy("key").agg(F.collect_list(F.struct(kind, "start", "end")).alias("added")))
     return scans.join(added, "key", "left").select(
         "doc_id", "key", "base", F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added"))
 

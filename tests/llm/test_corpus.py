@@ -92,6 +92,22 @@ def test_terms_seen_once_with_an_entity_go_everywhere_in_its_text(spark):
     assert sanitise.sanitised(docs.where("doc_id = 0")).first().text == texts[0].replace("z@example.com", "[email]")
 
 
+def test_names_go_and_rare_ordinary_words_stay(spark):
+    rng = np.random.default_rng(21)  # made-up words, a quarter of them in one text only, and names beside made-up addresses
+    make = lambda: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9))
+    common, texts, names = [make() for _ in range(300)], [], {}
+    for i in range(300):
+        words = [make() if rng.random() < 0.25 else common[rng.integers(300)] for _ in range(60)]
+        if i % 5 == 0:
+            names[i] = make()
+            words[30:30] = ["from", names[i].capitalize(), f"p{i}@example.com"]
+        texts.append((i, " ".join(words)))
+    clean = {r.doc_id: r for r in sanitise.sanitised(spark.createDataFrame(texts, "doc_id long, text string").withColumn("n_chars", F.length("text"))).collect()}
+    gone = {i: [w for w in t.split() if w not in clean[i].text.split() and "@" not in w] for i, t in texts}
+    found = sum(name.capitalize() in gone[i] for i, name in names.items())
+    assert found >= 0.95 * len(names) and found >= 0.95 * sum(map(len, gone.values()))
+
+
 def test_mix_reaches_targets(spark, small, few, none):
     rows = mixing.mix(documents(spark, small)).toPandas()
     assert len(rows) == documents(spark, small).count() and rows["copies"].between(0, 3).all()
