@@ -30,7 +30,7 @@ EXPLANATION = "contributions array<double>, baseline double, raw double"
 def load_trees(spark: SparkSession, model_path: str) -> list[dict]:
     """Node arrays of every tree of a saved GBT model, with its weight. Bounded by the model, not the data."""
     data = spark.read.parquet(f"{model_path}/data").select(
-        "treeID", "nodeData.id", "nodeData.prediction", "nodeData.rawCount", "nodeData.leftChild",
+        "treeID", "nodeData.id", "nodeData.prediction", F.col("nodeData.impurityStats")[0].alias("cover"), "nodeData.leftChild",
         "nodeData.rightChild", "nodeData.split.featureIndex", "nodeData.split.leftCategoriesOrThreshold",
         "nodeData.split.numCategories").toPandas()
     meta = spark.read.parquet(f"{model_path}/treesMetadata").toPandas()
@@ -40,7 +40,7 @@ def load_trees(spark: SparkSession, model_path: str) -> list[dict]:
         g = g.sort_values("id")
         trees.append({
             "weight": weights[int(tid)],
-            "value": g["prediction"].to_numpy(float), "cover": g["rawCount"].to_numpy(float),
+            "value": g["prediction"].to_numpy(float), "cover": g["cover"].to_numpy(float),
             "left": g["leftChild"].to_numpy(int), "right": g["rightChild"].to_numpy(int),
             "feature": g["featureIndex"].to_numpy(int), "ncat": g["numCategories"].to_numpy(int),
             "split": [list(x) for x in g["leftCategoriesOrThreshold"]],

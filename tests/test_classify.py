@@ -114,3 +114,23 @@ def test_every_value_of_an_array_counts(spark):
     model = classify.fit(prepared, spec)
     scored = classify.predict(classify.probabilities(prepared, model), model)
     assert scored.where("prediction <> y").count() == 0
+
+
+def test_alike_rows_are_learned_from_as_one(spark):
+    # made up for the test: a missing number counts for itself, and only values above 70 or missing ones belong to class b
+    value = F.when(F.col("id") % 10 == 0, None).otherwise((F.col("id") * 7919 % 10_007) / 100)
+    docs = spark.range(20_000).select(F.col("id").alias("row_id"), value.alias("value"), (F.col("id") % 3).cast("string").alias("text"))
+    docs = docs.withColumn("label", F.when(F.col("value").isNull() | (F.col("value") > 70), "b").otherwise("a"))
+    features = [classify.Feature("value", "numeric"), classify.Feature("text", "categorical")]
+    spec = classify.JobSpec(name="alike", label="label", features=features, max_iter=5)
+    prepared = classify.prepare(docs, spec, keys=["row_id"])
+    model = classify.fit(prepared, spec, fold_from=1000)
+    limits = model.spec.features[0].limits
+    assert 20 <= len(limits) <= 31 and limits == sorted(limits)
+
+    raw = prepared.where("is_training")
+    folded = classify._folded(raw, model.spec)
+    assert folded.agg(F.sum("weight")).first()[0] == raw.count()
+    assert folded.count() <= 2 * 2 * 3 * 33 * classify.FOLD_PARTS
+    judged = classify.predict(classify.probabilities(prepared, model), model)
+    assert judged.where("prediction = y").count() / 20_000 > 0.97
