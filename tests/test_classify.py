@@ -134,3 +134,12 @@ def test_alike_rows_are_learned_from_as_one(spark):
     assert folded.count() <= 2 * 2 * 3 * 33 * classify.FOLD_PARTS
     judged = classify.predict(classify.probabilities(prepared, model), model)
     assert judged.where("prediction = y").count() / 20_000 > 0.97
+
+
+def test_only_common_kinds_of_rows_are_dealt_into_parts(spark):
+    # made up for the test: 2,000 rows that all differ twice, one row a hundred thousand times
+    docs = spark.range(104_000).select(F.col("id").alias("row_id"), F.lit("a").alias("y"), F.lit(False).alias("is_validation"),
+                                       F.when(F.col("id") < 4000, F.col("id") % 2000).otherwise(-1).cast("double").alias("f0"))
+    spec = classify.JobSpec("common", "label", [classify.Feature("value", "numeric")])
+    weights = [r["weight"] for r in classify._folded(docs, spec).collect()]
+    assert sorted(weights) == [2.0] * 2000 + [10_000.0] * 10
