@@ -52,13 +52,13 @@ def weekly(df: DataFrame, spec: JobSpec, known_at: Column, start: datetime, week
         return classify.fit(rows.where(F.col("_week") < w), spec) if len(before[w]) > 1 else None
 
     tested = [w for w in range(weeks) if counts[w]]
+    judged = [(w, m) for w in tested for m in sorted({0, w})]  # a week and the model that judges it
     with ThreadPoolExecutor(max_workers=4) as pool:
         models = dict(zip({0, *tested}, pool.map(fit, {0, *tested})))
+        figures = dict(zip(judged, pool.map(lambda j: _figures(rows.where(F.col("_week") == j[0]), models[j[1]]), judged)))
     out = []
     for w in range(weeks):
-        test = rows.where(F.col("_week") == w)
-        frozen = _figures(test, models[0]) if w in tested else (None, None)
-        retrained = frozen if w == 0 or w not in tested else _figures(test, models[w])
+        frozen, retrained = figures.get((w, 0), (None, None)), figures.get((w, w), (None, None))
         out.append((start + w * length, before[w].total(), counts[w].total(), frozen[0], retrained[0], frozen[1], retrained[1]))
     rows.unpersist()
     return df.sparkSession.createDataFrame(out, RESULT)
