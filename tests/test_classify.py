@@ -52,6 +52,17 @@ def test_save_and_load_keep_predictions(spark, sf001, risk, tmp_path):
     assert left.exceptAll(right).count() == 0
 
 
+def test_a_filter_on_predictions_asks_the_trees_once(spark, sf001, risk):
+    model, _ = risk
+    scored = classify.predict(classify.probabilities(model_jobs.risk_prepared(spark, sf001), model), model)
+    alerts = scored.where((F.col("prediction") == "HIGH") & (F.col("probs")[0] >= 0.5))
+
+    def calls(df):
+        return df.select("row_id", "probs")._jdf.queryExecution().optimizedPlan().toString().count("UDF(")
+
+    assert calls(alerts) == calls(scored) > 0
+
+
 def test_contributions_add_up(spark, sf001, risk):
     model, _ = risk
     scored = classify.predict(classify.probabilities(model_jobs.risk_prepared(spark, sf001), model, keep_inputs=True), model)
