@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from eventml.llm import (language_labels, licences, mixing, packing, quality_rules, sanitise, shared_passages,
+from eventml.llm import (language_labels, licences, mixing, packing, quality_rules, queries, sanitise, shared_passages,
                          simhash_codes, spot_signatures, toxicity)
 from eventml.llm.common import documents, is_training_row
 from eventml.llm.components import connected_components
@@ -300,6 +300,15 @@ def test_licence_of_the_nearest_directory(spark, none):
     assert licences.scan(none.withColumn("path", F.lit("x"))).count() == 0
 
 
+def test_documents_inherit_from_a_source_that_is_a_licence_file(spark, tmp_path):
+    rows = [(1, "Released under the MIT License.", "tool/LICENSE"), (2, "import this", "tool/src/a.py"), (3, "import that", "other/b.py"),
+            (4, "Licensed under CC BY 4.0.", "site"), (5, "a page", "site"), (6, "a page", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r.doc_id: (r.licence, r.found_in) for r in queries.document_licences(spark, str(tmp_path)).collect()}
+    assert found == {1: ("MIT", "tool/LICENSE"), 2: ("MIT", "tool/LICENSE"), 3: (None, None), 4: ("CC-BY-4.0", "site/4"),
+                     5: (None, None), 6: (None, None)}
+
+
 #: Openings of usual licence files, wrapped as they are there; the holder is made up.
 FILES = {
     "MIT": """MIT License
