@@ -27,7 +27,10 @@ class Trial:
 
 
 def cross_validated(train: DataFrame, spec: JobSpec, folds: int) -> tuple[float, float]:
-    """Mean log loss and accuracy over folds of the training rows; each fold is judged by a model that never saw it."""
+    """Mean log loss and accuracy over folds of the training rows; each fold is judged by a model that never saw it.
+
+    A row counts as often as its ``weight`` says.
+    """
     losses, accuracies = [], []
     for k in range(folds):
         fit_rows = train.withColumn("is_training", F.col("fold") != k).withColumn(
@@ -38,7 +41,8 @@ def cross_validated(train: DataFrame, spec: JobSpec, folds: int) -> tuple[float,
         # a class that the other folds lack has probability 0
         p = F.greatest(F.when(idx >= 0, F.get("probs", idx)).otherwise(0.0), F.lit(1e-15))
         pred = classify.weighted_argmax(F.col("probs"), [1.0] * len(model.classes), len(model.classes))
-        row = held.agg(F.avg(-F.log(p)).alias("loss"), F.avg((pred == idx).cast("double")).alias("acc")).first()
+        mean = lambda c: F.sum(c * F.col("weight")) / F.sum(F.when(c.isNotNull(), F.col("weight")))
+        row = held.agg(mean(-F.log(p)).alias("loss"), mean((pred == idx).cast("double")).alias("acc")).first()
         losses.append(row["loss"])
         accuracies.append(row["acc"])
     return sum(losses) / folds, sum(accuracies) / folds
@@ -49,13 +53,20 @@ def best(trials: list[Trial]) -> Trial:
     return min(trials, key=lambda t: (t.loss, t.params["max_depth"], t.params["step_size"]))
 
 
-def search(prepared: DataFrame, spec: JobSpec, unset: tuple[str, ...] = tuple(COARSE), folds: int = 3) -> list[Trial]:
+def search(prepared: DataFrame, spec: JobSpec, unset: tuple[str, ...] = tuple(COARSE), folds: int = 3,
+           fold_from: int = classify.FOLD_FROM) -> list[Trial]:
     """Try tree depth and step size where they are ``unset``; the others keep the value they have in ``spec``.
 
-    The trials of a round are fitted side by side.
+    The trials of a round are fitted side by side. From ``fold_from`` training rows on, alike rows of a fold become one
+    weighted row before the first trial, so that the trials' work grows with the kinds of rows and not with the rows.
     """
-    train = prepared.where("is_training").withColumn(
+    every = prepared.where("is_training").withColumn(
         "fold", F.floor(draws.uniform(spec.seed, "fold", F.col("row_id")) * folds).cast("int")).persist()
+    many = every.count() >= fold_from
+    train = classify.alike_as_one(every, spec, ["fold", "is_training", "is_validation"]) if many else every.withColumn("weight", F.lit(1.0))
+    train = train.persist()
+    train.count()
+    every.unpersist()
     trials: list[Trial] = []
 
     def run(name: str, candidates: list[dict]) -> None:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from eventml.operators import backtest, classify, explain, selection
+from eventml.operators import backtest, classify, explain, selection, tuning
 from eventml.operators.classify import Feature, JobSpec
 from eventml.operators.fields import all_features
 from eventml.plans import model_jobs, training_jobs
@@ -177,3 +177,27 @@ def test_thresholds_count_fewer_and_fewer_alerts(spark, sf001):
     assert [r.min_percent for r in rows] == list(range(0, 100, 5))
     assert all(a.alerts >= b.alerts and a.hits >= b.hits for a, b in zip(rows, rows[1:]))
     assert abs(rows[0].precision - rows[0].mean_probability) < 0.15
+
+
+def test_trials_over_many_rows_learn_from_kinds_of_rows(spark, monkeypatch):
+    """Many alike rows reach each fit as few weighted ones, and trials come out as over single rows."""
+    rows = spark.range(6000).select(
+        F.col("id").alias("row_id"), F.lit(True).alias("is_training"), (F.col("id") % 10 == 3).alias("is_validation"),
+        F.when(F.col("id") % 7 < 3, "a").otherwise("b").alias("y"), F.when(F.col("id") % 5 > 0, (F.col("id") % 7).cast("double")).alias("f0"),
+        F.concat(F.lit("k"), F.col("id") % 3).alias("f1"))
+    spec = JobSpec("made_up", "y", [Feature("a", "numeric"), Feature("b", "categorical")], max_iter=3)
+    seen, fit = [], classify.fit
+
+    def watched(prepared, *args, **kwargs):
+        seen.append(prepared.count())
+        return fit(prepared, *args, **kwargs)
+
+    monkeypatch.setattr(classify, "fit", watched)
+    single = tuning.search(rows, spec, ("step_size",), folds=2)
+    assert min(seen) == 6000
+    seen.clear()
+    folded = tuning.search(rows, spec, ("step_size",), folds=2, fold_from=1000)
+    assert max(seen) < 600
+    assert [t.params for t in folded] == [t.params for t in single]
+    assert [t.loss for t in folded] == pytest.approx([t.loss for t in single], rel=0.1)
+    assert [t.accuracy for t in folded] == pytest.approx([t.accuracy for t in single], abs=0.02)
